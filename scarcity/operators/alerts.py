@@ -18,6 +18,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scarcity.functions import duckdb_sql as S
+
 from scarcity import labels
 from scarcity.functions import alert_message
 from scarcity.operators.snapshots import DATE, as_of_date, date_calendar, previous_date
@@ -130,3 +132,81 @@ def alert_log_reconcile(history: DataFrame, alerts: DataFrame) -> DataFrame:
               .when(count > 1, F.lit("repeated")))
     return (both.select(*ALERT_KEY, issue.alias("issue"), count.alias("stored_count"))
                 .where(F.col("issue").isNotNull()))
+
+
+# -- the same results stated in DuckDB SQL over the tables, for checking ------------------
+_CALENDAR = """cal AS (SELECT d, lag(d) OVER (ORDER BY d) AS p
+                FROM (SELECT DISTINCT date_scraped AS d FROM medical_products))"""
+
+DETECT_ALERTS_ALL_DATES_SQL = f"""
+WITH {_CALENDAR}
+SELECT DISTINCT m.product_name, {S.NEW} AS alert_type, {S.message(S.NEW, 'm.product_name', 'cal.d')} AS message,
+       cal.d AS triggered_at
+FROM medical_products m JOIN cal ON m.date_scraped = cal.d
+WHERE cal.p IS NOT NULL AND m.status = {S.ACTIVE}
+  AND NOT EXISTS (SELECT 1 FROM medical_products x WHERE x.product_name = m.product_name AND x.date_scraped = cal.p)
+UNION ALL
+SELECT DISTINCT m.product_name, {S.SOLVED}, {S.message(S.SOLVED, 'm.product_name', 'cal.d')}, cal.d
+FROM medical_products m JOIN cal ON m.date_scraped = cal.d
+WHERE cal.p IS NOT NULL AND m.status = {S.RESOLVED}
+  AND EXISTS (SELECT 1 FROM medical_products x WHERE x.product_name = m.product_name
+              AND x.date_scraped = cal.p AND x.status = {S.ACTIVE})"""
+
+_ON_LATEST = f"""WITH {_CALENDAR}, latest AS (SELECT d, p FROM cal WHERE d = {S.LATEST})"""
+
+NEW_SHORTAGE_ALERTS_SQL = f"""
+{_ON_LATEST}
+SELECT DISTINCT m.product_name, {S.NEW} AS alert_type,
+       {S.message(S.NEW, 'm.product_name', 'latest.d')} AS message, latest.d AS triggered_at
+FROM medical_products m JOIN latest ON m.date_scraped = latest.d
+WHERE latest.p IS NOT NULL AND m.status = {S.ACTIVE}
+  AND NOT EXISTS (SELECT 1 FROM medical_products x WHERE x.product_name = m.product_name AND x.date_scraped = latest.p)"""
+
+RESOLVED_SHORTAGE_ALERTS_SQL = f"""
+{_ON_LATEST}
+SELECT DISTINCT m.product_name, {S.SOLVED} AS alert_type,
+       {S.message(S.SOLVED, 'm.product_name', 'latest.d')} AS message, latest.d AS triggered_at
+FROM medical_products m JOIN latest ON m.date_scraped = latest.d
+WHERE m.status = {S.RESOLVED}
+  AND EXISTS (SELECT 1 FROM medical_products x WHERE x.product_name = m.product_name
+              AND x.date_scraped = latest.p AND x.status = {S.ACTIVE})"""
+
+DETECT_ALERTS_SQL = f"""
+SELECT * FROM ({NEW_SHORTAGE_ALERTS_SQL}) UNION ALL SELECT * FROM ({RESOLVED_SHORTAGE_ALERTS_SQL})"""
+
+ALERT_MESSAGE_SQL = f"""
+SELECT id, {S.message('alert_type', 'product_name', 'triggered_at')} AS expected_message,
+       coalesce(message = {S.message('alert_type', 'product_name', 'triggered_at')}, false) AS matches
+FROM alert_log"""
+
+DAILY_ALERT_COUNTS_SQL = """
+SELECT triggered_at, alert_type, count(*) AS alerts, count(DISTINCT product_name) AS products
+FROM alert_log GROUP BY triggered_at, alert_type"""
+
+ALERT_LOG_RECONCILE_SQL = f"""
+WITH expected AS (SELECT product_name, alert_type, triggered_at FROM ({DETECT_ALERTS_ALL_DATES_SQL})),
+stored AS (SELECT product_name, alert_type, triggered_at, count(*) AS n FROM alert_log
+           GROUP BY product_name, alert_type, triggered_at),
+both_sides AS (
+  SELECT coalesce(e.product_name, s.product_name) AS product_name,
+         coalesce(e.alert_type, s.alert_type) AS alert_type,
+         coalesce(e.triggered_at, s.triggered_at) AS triggered_at,
+         e.product_name IS NOT NULL AS expected, coalesce(s.n, 0) AS stored_count
+  FROM expected e FULL OUTER JOIN stored s
+    ON e.product_name = s.product_name AND e.alert_type = s.alert_type AND e.triggered_at = s.triggered_at)
+SELECT product_name, alert_type, triggered_at,
+       CASE WHEN NOT expected THEN 'unexpected' WHEN stored_count = 0 THEN 'missing' ELSE 'repeated' END AS issue,
+       stored_count
+FROM both_sides WHERE NOT expected OR stored_count <> 1"""
+
+# Alerts recomputed for every date whose key the log does not hold yet.
+APPEND_ALERTS_SQL = f"""
+SELECT a.* FROM ({DETECT_ALERTS_ALL_DATES_SQL}) a
+WHERE NOT EXISTS (SELECT 1 FROM alert_log l WHERE l.product_name = a.product_name
+                  AND l.alert_type = a.alert_type AND l.triggered_at = a.triggered_at)"""
+
+# The latest date's alerts whose key the log does not hold yet.
+DAILY_ALERT_RUN_SQL = f"""
+SELECT a.* FROM ({DETECT_ALERTS_SQL}) a
+WHERE NOT EXISTS (SELECT 1 FROM alert_log l WHERE l.product_name = a.product_name
+                  AND l.alert_type = a.alert_type AND l.triggered_at = a.triggered_at)"""

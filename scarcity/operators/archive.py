@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scarcity.functions import duckdb_sql as S
+
 from scarcity.functions import file_date_from_name
 from scarcity.operators.cleaning import (
     ARCHIVE_ORDER,
@@ -59,7 +61,8 @@ def unloaded_rows(batch: DataFrame, history: DataFrame) -> DataFrame:
     """Batch rows whose date the history does not hold at all; null dates are dropped.
     The stored dates are at most one row per calendar day, so they are broadcast."""
     return (batch.where(F.col(DATE).isNotNull())
-                 .join(F.broadcast(stored_dates(history)), DATE, "left_anti"))
+                 .join(F.broadcast(stored_dates(history)), DATE, "left_anti")
+                 .select(*batch.columns))
 
 
 def conflicting_duplicates(archive: DataFrame) -> DataFrame:
@@ -126,3 +129,102 @@ def archive_vs_history_diff(archive: DataFrame, history: DataFrame) -> DataFrame
                .when(~same_set, F.lit("status")))
     return (both.select(*KEY, change.alias("change"), "archive_status", "history_status")
                 .where(F.col("change").isNotNull()))
+
+
+# -- the same results stated in DuckDB SQL over the tables, for checking ------------------
+_VALID_CLEAN_LINES = f"""
+SELECT {S.clean_name('product_name')} AS product_name, {S.clean_status('status')} AS status,
+       {S.parse_date('date_scraped')} AS date_scraped, source, file_name, line_no, ingested_at
+FROM archive_rows
+WHERE {S.parse_date('date_scraped')} = {S.file_date('file_name')} AND NOT {S.is_blank('product_name')}"""
+
+UNLOADED_ROWS_SQL = f"""
+WITH batch AS (
+  SELECT product_name, status, date_scraped, source, file_name, line_no FROM (
+    SELECT {S.clean_name('product_name')} AS product_name, {S.clean_status('status')} AS status,
+           {S.parse_date('date_scraped')} AS date_scraped, source, file_name, line_no, ingested_at
+    FROM archive_rows)
+  WHERE product_name <> ''
+  QUALIFY row_number() OVER (PARTITION BY product_name, date_scraped
+                             ORDER BY ingested_at, file_name, line_no) = 1)
+SELECT * FROM batch WHERE date_scraped IS NOT NULL
+  AND date_scraped NOT IN (SELECT date_scraped FROM medical_products)"""
+
+CONFLICTING_DUPLICATES_SQL = f"""
+WITH lines AS (
+  SELECT {S.clean_name('product_name')} AS product_name, {S.clean_status('status')} AS status,
+         {S.parse_date('date_scraped')} AS date_scraped, ingested_at, file_name, line_no
+  FROM (SELECT DISTINCT ON (file_name, line_no, ingested_at) * FROM archive_rows))
+SELECT product_name, date_scraped, count(*) AS lines,
+       count(DISTINCT status) + max(CASE WHEN status IS NULL THEN 1 ELSE 0 END) AS statuses,
+       arg_min_null(status, (ingested_at, file_name, line_no)) AS first_status
+FROM lines WHERE product_name <> '' GROUP BY product_name, date_scraped HAVING count(*) > 1"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT file_name, ingested_at, {S.file_date('file_name')} AS file_date,
+       CAST(CAST(timezone('UTC', ingested_at) AS DATE) - {S.file_date('file_name')} AS BIGINT) AS days_late,
+       count(DISTINCT line_no) AS lines
+FROM archive_rows GROUP BY file_name, ingested_at
+HAVING CAST(timezone('UTC', ingested_at) AS DATE) - {S.file_date('file_name')} > 1"""
+
+FEED_OVERLAP_SQL = f"""
+SELECT product_name, count(DISTINCT source) AS sources, min(date_scraped) AS first_date,
+       max(date_scraped) AS last_date
+FROM ({_VALID_CLEAN_LINES}) GROUP BY product_name HAVING count(DISTINCT source) >= 2"""
+
+# Exact distinct counts, which the approximate query must stay close to.
+EXACT_DISTINCT_PRODUCTS_PER_DATE_SQL = f"""
+SELECT date_scraped, CAST(count(DISTINCT product_name) AS DOUBLE) AS products
+FROM ({_VALID_CLEAN_LINES}) GROUP BY date_scraped"""
+
+_ARCHIVE_SNAPSHOT = f"""
+lines AS (SELECT DISTINCT ON (file_name, line_no, ingested_at) *,
+                 regexp_extract(file_name, 'shortages_f(\\d+)_', 1) AS feed_id,
+                 {S.file_date('file_name')} AS file_date
+          FROM archive_rows),
+latest AS (SELECT * FROM lines QUALIFY dense_rank() OVER (PARTITION BY feed_id, file_date
+                                                         ORDER BY ingested_at DESC, file_name) = 1),
+checked AS (
+  SELECT *, CASE WHEN {S.parse_date('date_scraped')} IS NULL THEN 'bad_date'
+                 WHEN {S.parse_date('date_scraped')} <> file_date THEN 'date_mismatch'
+                 WHEN {S.is_blank('product_name')} THEN 'blank_name' END AS reason
+  FROM latest),
+snap AS (
+  SELECT {S.clean_name('product_name')} AS product_name, {S.clean_status('status')} AS status,
+         {S.parse_date('date_scraped')} AS date_scraped, source, line_no
+  FROM checked WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY {S.clean_name('product_name')}, {S.parse_date('date_scraped')}
+                             ORDER BY source, line_no) = 1)"""
+
+BACKFILL_ARCHIVE_SQL = f"""
+WITH {_ARCHIVE_SNAPSHOT},
+per_file AS (SELECT file_date AS date_scraped, count(*) AS lines,
+                    count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined
+             FROM checked GROUP BY file_date),
+kept AS (SELECT date_scraped, count(*) AS snapshot_rows FROM snap GROUP BY date_scraped)
+SELECT p.date_scraped, p.lines, p.quarantined, coalesce(k.snapshot_rows, 0) AS snapshot_rows,
+       CASE WHEN p.date_scraped IN (SELECT date_scraped FROM medical_products) THEN 0
+            ELSE coalesce(k.snapshot_rows, 0) END AS inserted_rows
+FROM per_file p LEFT JOIN kept k USING (date_scraped)"""
+
+ARCHIVE_VS_HISTORY_DIFF_SQL = f"""
+WITH {_ARCHIVE_SNAPSHOT},
+common AS (SELECT DISTINCT date_scraped FROM snap
+           WHERE date_scraped IN (SELECT date_scraped FROM medical_products)),
+a AS (SELECT product_name, date_scraped, status FROM snap WHERE date_scraped IN (SELECT date_scraped FROM common)),
+h AS (SELECT product_name, date_scraped, min(status) AS history_status, max(status) AS h_max,
+             bool_or(status IS NULL) AS h_null
+      FROM medical_products WHERE date_scraped IN (SELECT date_scraped FROM common)
+      GROUP BY product_name, date_scraped),
+j AS (SELECT coalesce(a.product_name, h.product_name) AS product_name,
+             coalesce(a.date_scraped, h.date_scraped) AS date_scraped,
+             a.product_name IS NOT NULL AS in_a, h.product_name IS NOT NULL AS in_h,
+             a.status AS archive_status, h.history_status, h.h_max, h.h_null
+      FROM a FULL OUTER JOIN h ON a.product_name = h.product_name AND a.date_scraped = h.date_scraped)
+SELECT product_name, date_scraped,
+       CASE WHEN NOT in_h THEN 'only_archive' WHEN NOT in_a THEN 'only_history' ELSE 'status' END AS change,
+       archive_status, history_status
+FROM j
+WHERE NOT in_h OR NOT in_a
+   OR NOT (CASE WHEN archive_status IS NULL THEN h_null AND history_status IS NULL
+                ELSE NOT h_null AND history_status = archive_status AND h_max = archive_status END)"""

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scarcity.functions import duckdb_sql as S
+
 from scarcity import schemas
 from scarcity.functions import (
     clean_name,
@@ -146,3 +148,49 @@ def clean_valid_lines(archive: DataFrame) -> DataFrame:
 
 def strip_status(df: DataFrame, column: str = "status") -> DataFrame:
     return df.withColumn(column, strip_ws(column))
+
+
+# -- the same results stated in DuckDB SQL over the tables, for checking ------------------
+_CLEANED_LINES = f"""
+SELECT {S.clean_name('product_name')} AS product_name, {S.clean_status('status')} AS status,
+       {S.parse_date('date_scraped')} AS date_scraped, source, file_name, line_no, ingested_at
+FROM archive_rows"""
+
+CLEAN_SNAPSHOT_SQL = f"""
+SELECT product_name, status, date_scraped, source, file_name, line_no FROM ({_CLEANED_LINES})
+WHERE product_name <> ''
+QUALIFY row_number() OVER (PARTITION BY product_name, date_scraped
+                           ORDER BY ingested_at, file_name, line_no) = 1"""
+
+NORMALIZE_NAMES_SQL = f"""
+SELECT raw_name, {S.clean_name('raw_name')} AS clean_name
+FROM (SELECT DISTINCT product_name AS raw_name FROM archive_rows WHERE product_name IS NOT NULL)"""
+
+NORMALIZE_STATUS_SQL = f"""
+SELECT raw_status, {S.clean_status('raw_status')} AS clean_status
+FROM (SELECT DISTINCT status AS raw_status FROM archive_rows)"""
+
+DROP_BLANK_NAMES_SQL = f"""
+SELECT file_name, line_no, product_name, status, date_scraped, source, ingested_at FROM archive_rows
+WHERE NOT {S.is_blank('product_name')}"""
+
+CONFORM_COLUMNS_SQL = f"""
+SELECT product_name, status, {S.parse_date('date_scraped')} AS date_scraped, source FROM archive_rows"""
+
+READ_SNAPSHOT_CSV_SQL = f"""
+SELECT file_name, line_no, product_name, status, {S.parse_date('date_scraped')} AS date_scraped, source
+FROM archive_rows"""
+
+DEDUPE_KEEP_FIRST_SQL = """
+SELECT id, product_name, status, date_scraped, source, created_at FROM medical_products
+QUALIFY row_number() OVER (PARTITION BY product_name, date_scraped ORDER BY created_at, id) = 1"""
+
+VALIDATE_ARCHIVE_ROWS_SQL = f"""
+WITH lines AS (SELECT DISTINCT ON (file_name, line_no, ingested_at) * FROM archive_rows),
+checked AS (
+  SELECT file_name, line_no, ingested_at,
+         CASE WHEN {S.parse_date('date_scraped')} IS NULL THEN 'bad_date'
+              WHEN {S.parse_date('date_scraped')} <> {S.file_date('file_name')} THEN 'date_mismatch'
+              WHEN {S.is_blank('product_name')} THEN 'blank_name' END AS reason
+  FROM lines)
+SELECT * FROM checked WHERE reason IS NOT NULL"""

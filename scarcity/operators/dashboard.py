@@ -12,6 +12,8 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scarcity.functions import duckdb_sql as S
+
 from scarcity import labels, schemas
 from scarcity.functions import status_class as status_class_of
 from scarcity.functions import strip_ws
@@ -111,3 +113,54 @@ def row_count(history: DataFrame, alerts: DataFrame) -> DataFrame:
     return (history.agg(F.count("*").alias("rows")).select(F.lit(labels.HISTORY_TABLE).alias("table_name"), "rows")
             .unionByName(alerts.agg(F.count("*").alias("rows"))
                                .select(F.lit(labels.ALERT_TABLE).alias("table_name"), "rows")))
+
+
+# -- the same results stated in DuckDB SQL over the tables, for checking ------------------
+_STRIPPED = S.strip("status")
+
+KPI_SUMMARY_SQL = f"""
+SELECT count(*) FILTER (WHERE date_scraped = {S.LATEST} AND {_STRIPPED} = {S.ACTIVE}) AS active_latest,
+       count(*) FILTER (WHERE date_scraped = {S.LATEST} AND {_STRIPPED} = {S.RESOLVED}) AS resolved_latest,
+       count(*) AS history_rows, (SELECT count(*) FROM alert_log) AS alert_rows
+FROM medical_products"""
+
+DISTINCT_STATUSES_SQL = f"SELECT DISTINCT {_STRIPPED} AS status FROM medical_products"
+
+STATUS_CLASS_SQL = f"""
+SELECT status, CASE WHEN status = {S.ACTIVE} THEN 'active' WHEN status = {S.RESOLVED} THEN 'resolved'
+                    ELSE 'other' END AS status_class
+FROM ({DISTINCT_STATUSES_SQL})"""
+
+FILTER_STATUS_SQL = f"""
+SELECT id, product_name, {_STRIPPED} AS status, date_scraped FROM medical_products
+WHERE {_STRIPPED} = {S.ACTIVE}"""
+
+SEARCH_PRODUCTS_SQL = """
+SELECT id, product_name, status, date_scraped FROM medical_products
+WHERE regexp_matches(product_name, '(?i)sodium inj')"""
+
+BROWSE_LATEST_SQL = f"""
+SELECT id, product_name, {_STRIPPED} AS status, date_scraped,
+       CASE WHEN {_STRIPPED} = {S.ACTIVE} THEN 'active' WHEN {_STRIPPED} = {S.RESOLVED} THEN 'resolved'
+            ELSE 'other' END AS status_class
+FROM medical_products WHERE date_scraped = {S.LATEST}"""
+
+LAST_SEEN_ACTIVE_SQL = f"""
+SELECT product_name, max(date_scraped) AS date_scraped FROM medical_products WHERE {_STRIPPED} = {S.ACTIVE}
+GROUP BY product_name ORDER BY date_scraped DESC, product_name LIMIT 10"""
+
+LAST_SEEN_RESOLVED_SQL = f"""
+SELECT product_name, max(date_scraped) AS date_scraped FROM medical_products WHERE {_STRIPPED} = {S.RESOLVED}
+GROUP BY product_name ORDER BY date_scraped DESC, product_name LIMIT 10"""
+
+HISTORY_FEED_SQL = """
+SELECT id, product_name, status, date_scraped, source, created_at FROM medical_products
+ORDER BY date_scraped DESC, product_name, id"""
+
+ALERTS_FEED_SQL = """
+SELECT id, product_name, alert_type, message, triggered_at FROM alert_log
+ORDER BY triggered_at DESC, product_name, alert_type, id"""
+
+ROW_COUNT_SQL = """
+SELECT 'medical_products' AS table_name, count(*) AS rows FROM medical_products
+UNION ALL SELECT 'alert_log', count(*) FROM alert_log"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scarcity import labels
+from scarcity.functions import duckdb_sql as S
 from scarcity.functions import strip_ws
 from scarcity.operators.alerts import daily_flags
 from scarcity.operators.snapshots import DATE, as_of_date, date_calendar, latest_date
@@ -256,3 +257,134 @@ def approx_span_quantiles(history: DataFrame, quantiles=(0.5, 0.9, 0.99),
     return values.select(F.posexplode("v").alias("i", "days")).select(
         F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("quantile"),
         F.col("days").cast("double").alias("days"))
+
+
+# -- the same results stated in DuckDB SQL over the tables, for checking ------------------
+ACTIVE_COUNT_LATEST_SQL = f"""
+SELECT count(*) AS total_escasez_activa, date_scraped AS fecha FROM medical_products
+WHERE status = {S.ACTIVE} AND date_scraped = {S.LATEST} GROUP BY date_scraped"""
+
+ACTIVE_COUNT_ON_SQL = f"""
+SELECT count(*) AS total_escasez FROM medical_products
+WHERE status = {S.ACTIVE} AND date_scraped = {S.LATEST}"""
+
+SHORTAGE_SPAN_SQL = f"""
+SELECT product_name, min(date_scraped) AS primer_registro, max(date_scraped) AS ultimo_registro,
+       CAST(max(date_scraped) - min(date_scraped) AS BIGINT) AS dias_en_escasez
+FROM medical_products WHERE status = {S.ACTIVE} GROUP BY product_name
+ORDER BY dias_en_escasez DESC, product_name"""
+
+LONG_RUNNING_SHORTAGES_SQL = f"""
+SELECT product_name, min(date_scraped) AS primer_registro FROM medical_products
+WHERE status = {S.ACTIVE} GROUP BY product_name
+HAVING min(date_scraped) <= {S.LATEST} - 7"""
+
+DAILY_SUMMARY_SQL = f"""
+SELECT date_scraped AS fecha, count(*) AS total_registros,
+       count(*) FILTER (WHERE status = {S.ACTIVE}) AS en_escasez,
+       count(*) FILTER (WHERE status = {S.RESOLVED}) AS resueltos
+FROM medical_products GROUP BY date_scraped ORDER BY fecha DESC"""
+
+ACTIVE_TREND_SQL = f"""
+SELECT date_scraped, count(*) AS total_en_escasez FROM medical_products
+WHERE {S.strip('status')} = {S.ACTIVE} GROUP BY date_scraped ORDER BY date_scraped"""
+
+TOP_SHORTAGE_PRODUCTS_SQL = f"""
+SELECT product_name, count(*) AS veces_en_escasez FROM medical_products
+WHERE status = {S.ACTIVE} GROUP BY product_name
+ORDER BY veces_en_escasez DESC, product_name LIMIT 10"""
+
+RECENT_ACTIVE_SQL = f"""
+SELECT product_name, status, date_scraped AS fecha_deteccion FROM medical_products
+WHERE status = {S.ACTIVE} AND date_scraped >= {S.LATEST} - 7
+ORDER BY fecha_deteccion DESC, product_name"""
+
+RECENT_RESOLVED_SQL = f"""
+SELECT product_name, date_scraped AS fecha_resolucion FROM medical_products
+WHERE status = {S.RESOLVED} AND date_scraped >= {S.LATEST} - 30
+ORDER BY fecha_resolucion DESC, product_name"""
+
+PRODUCT_HISTORY_SQL = """
+WITH target AS (SELECT product_name FROM medical_products GROUP BY product_name
+                ORDER BY count(*) DESC, product_name LIMIT 1)
+SELECT m.product_name, m.status, m.date_scraped FROM medical_products m JOIN target USING (product_name)
+ORDER BY m.date_scraped, m.id"""
+
+STATUS_CHANGE_PAIRS_SQL = """
+SELECT a.product_name, a.status AS estado_anterior, b.status AS estado_actual,
+       a.date_scraped AS fecha_anterior, b.date_scraped AS fecha_actual
+FROM medical_products a JOIN medical_products b
+  ON a.product_name = b.product_name AND a.date_scraped < b.date_scraped AND a.status <> b.status
+ORDER BY fecha_actual DESC, a.product_name, fecha_anterior, estado_anterior, estado_actual"""
+
+_DAY_STATUS = """
+day_status AS (SELECT product_name, date_scraped, min(status) AS status
+               FROM medical_products GROUP BY product_name, date_scraped),
+steps AS (SELECT product_name, date_scraped, status,
+                 lag(date_scraped) OVER (PARTITION BY product_name ORDER BY date_scraped) AS prev_date,
+                 lag(status) OVER (PARTITION BY product_name ORDER BY date_scraped) AS prev_status
+          FROM day_status)"""
+
+ADJACENT_STATUS_CHANGES_SQL = f"""
+WITH {_DAY_STATUS}
+SELECT product_name, prev_date AS fecha_anterior, prev_status AS estado_anterior,
+       date_scraped AS fecha_actual, status AS estado_actual
+FROM steps WHERE prev_date IS NOT NULL AND prev_status IS DISTINCT FROM status"""
+
+RELAPSE_PRODUCTS_SQL = f"""
+WITH {_DAY_STATUS}
+SELECT product_name, count(*) AS relapses, max(date_scraped) AS last_relapse FROM steps
+WHERE prev_status IN ({S.RESOLVED}, {S.OLD_RESOLVED}) AND status = {S.ACTIVE}
+GROUP BY product_name"""
+
+_EPISODES = f"""
+dates AS (SELECT date_scraped, row_number() OVER (ORDER BY date_scraped) AS idx,
+                 lead(date_scraped) OVER (ORDER BY date_scraped) AS next_date
+          FROM (SELECT DISTINCT date_scraped FROM medical_products)),
+flags AS (SELECT product_name, date_scraped,
+                 bool_or(status = {S.ACTIVE}) IS TRUE AS active,
+                 bool_or(status = {S.RESOLVED}) IS TRUE AS resolved
+          FROM medical_products GROUP BY product_name, date_scraped),
+act AS (SELECT f.product_name, f.date_scraped, d.idx, d.next_date,
+               d.idx - row_number() OVER (PARTITION BY f.product_name ORDER BY f.date_scraped) AS grp
+        FROM flags f JOIN dates d USING (date_scraped) WHERE f.active),
+runs AS (SELECT product_name, min(date_scraped) AS episode_start, max(date_scraped) AS episode_end,
+                count(*) AS snapshots, arg_max_null(next_date, date_scraped) AS next_date
+         FROM act GROUP BY product_name, grp),
+episodes AS (
+  SELECT r.product_name, r.episode_start, r.episode_end, r.snapshots, r.next_date,
+         CASE WHEN r.next_date IS NULL THEN 'open'
+              WHEN f.product_name IS NULL THEN 'absent'
+              WHEN f.resolved THEN 'resolved' ELSE 'other' END AS ended_by
+  FROM runs r LEFT JOIN flags f ON f.product_name = r.product_name AND f.date_scraped = r.next_date)"""
+
+SHORTAGE_EPISODES_SQL = f"""
+WITH {_EPISODES}
+SELECT product_name, episode_start, episode_end, snapshots, ended_by FROM episodes"""
+
+TIME_TO_RESOLUTION_SQL = f"""
+WITH {_EPISODES}
+SELECT product_name, episode_start, next_date AS resolved_on,
+       CAST(next_date - episode_start AS BIGINT) AS days_to_resolve
+FROM episodes WHERE ended_by = 'resolved'"""
+
+PRODUCT_PRESENCE_SUMMARY_SQL = f"""
+WITH days AS (SELECT product_name, date_scraped, min(status) AS day_status,
+                     bool_or(status = {S.ACTIVE}) IS TRUE AS a, bool_or(status = {S.RESOLVED}) IS TRUE AS r
+              FROM medical_products GROUP BY product_name, date_scraped)
+SELECT product_name, min(date_scraped) AS first_seen, max(date_scraped) AS last_seen,
+       count(*) AS snapshots, count(*) FILTER (WHERE a) AS active_snapshots,
+       count(*) FILTER (WHERE r) AS resolved_snapshots, arg_max_null(day_status, date_scraped) AS last_status
+FROM days GROUP BY product_name"""
+
+HISTORY_QUALITY_REPORT_SQL = f"""
+WITH k AS (SELECT date_scraped, product_name, count(*) AS n,
+                  count(*) FILTER (WHERE status IS NULL) AS null_status,
+                  count(*) FILTER (WHERE status IS NOT NULL
+                                   AND status NOT IN ({S.ACTIVE}, {S.RESOLVED}, {S.OLD_RESOLVED})) AS unknown_status,
+                  count(*) FILTER (WHERE source IS NULL) AS null_source
+           FROM medical_products GROUP BY date_scraped, product_name)
+SELECT date_scraped, CAST(sum(n) AS BIGINT) AS rows, count(*) AS products,
+       CAST(sum(null_status) AS BIGINT) AS null_status, CAST(sum(unknown_status) AS BIGINT) AS unknown_status,
+       count(*) FILTER (WHERE n > 1) AS repeated_keys, CAST(sum(null_source) AS BIGINT) AS null_source
+FROM k GROUP BY date_scraped"""

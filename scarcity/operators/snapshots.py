@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scarcity.functions import duckdb_sql as S
+
 DATE = "date_scraped"
 
 
@@ -81,3 +83,23 @@ def missing_snapshot_dates(history: DataFrame) -> DataFrame:
                F.sequence(F.date_add("lo", 1), F.date_sub("hi", 1)))).alias(DATE))
     missing = days.join(F.broadcast(stored_dates(history)), DATE, "left_anti")
     return missing.select(F.col(DATE).alias("missing_date"))
+
+
+# -- the same results stated in DuckDB SQL over the tables, for checking ------------------
+LATEST_SNAPSHOT_SQL = f"""
+SELECT id, product_name, status, date_scraped, source, created_at FROM medical_products
+WHERE date_scraped = {S.LATEST}"""
+
+SNAPSHOT_ON_SQL = f"""
+SELECT DISTINCT product_name FROM medical_products WHERE date_scraped = {S.LATEST}"""
+
+PREVIOUS_SNAPSHOT_DATE_SQL = """
+SELECT date_scraped, lag(date_scraped) OVER (ORDER BY date_scraped) AS previous_date
+FROM (SELECT DISTINCT date_scraped FROM medical_products)"""
+
+MISSING_SNAPSHOT_DATES_SQL = """
+WITH b AS (SELECT min(date_scraped) AS lo, max(date_scraped) AS hi FROM medical_products),
+days AS (SELECT CAST(unnest(generate_series(CAST(lo + 1 AS TIMESTAMP), CAST(hi - 1 AS TIMESTAMP),
+                                            INTERVAL 1 DAY)) AS DATE) AS d
+         FROM b WHERE hi - lo >= 2)
+SELECT d AS missing_date FROM days WHERE d NOT IN (SELECT date_scraped FROM medical_products)"""
