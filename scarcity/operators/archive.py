@@ -48,13 +48,18 @@ def latest_delivery_lines(archive: DataFrame) -> DataFrame:
     return lines.join(chosen, ["file_name", "ingested_at"], "left_semi")
 
 
+def snapshot_rows_from_lines(lines: DataFrame) -> DataFrame:
+    """Cleaned snapshot rows from valid archive lines, one per cleaned name and date, the
+    first by ``(source, line_no)`` winning; a missing source sorts after any known one."""
+    valid = clean_values(typed_archive_lines(lines))
+    return keep_first(valid, KEY, (F.col("source").asc_nulls_last(), F.col("line_no")))
+
+
 def archive_snapshot_rows(archive: DataFrame) -> DataFrame:
     """The snapshot rows an archive load would insert, before checking the history: valid,
-    cleaned lines of the latest deliveries, one per cleaned name and date, the first by
-    ``(source, line_no)`` winning."""
+    cleaned lines of the latest deliveries, one per cleaned name and date."""
     lines = latest_delivery_lines(archive)
-    valid = clean_values(typed_archive_lines(lines.where(quarantine_reason(lines).isNull())))
-    return keep_first(valid, KEY, ("source", "line_no"))
+    return snapshot_rows_from_lines(lines.where(quarantine_reason(lines).isNull()))
 
 
 def unloaded_rows(batch: DataFrame, history: DataFrame) -> DataFrame:
@@ -194,7 +199,7 @@ snap AS (
          {S.parse_date('date_scraped')} AS date_scraped, source, line_no
   FROM checked WHERE reason IS NULL
   QUALIFY row_number() OVER (PARTITION BY {S.clean_name('product_name')}, {S.parse_date('date_scraped')}
-                             ORDER BY source, line_no) = 1)"""
+                             ORDER BY source ASC NULLS LAST, line_no) = 1)"""
 
 BACKFILL_ARCHIVE_SQL = f"""
 WITH {_ARCHIVE_SNAPSHOT},

@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 from scarcity import labels
 from scarcity.operators.alerts import detect_alerts, detect_alerts_all_dates
-from scarcity.operators.archive import latest_delivery_lines
-from scarcity.operators.cleaning import KEY, clean_values, keep_first, quarantine_reason, typed_archive_lines
+from scarcity.operators.archive import latest_delivery_lines, snapshot_rows_from_lines
+from scarcity.operators.cleaning import quarantine_reason, typed_archive_lines
 from scarcity.operators.feeds import pages_to_snapshots as _pages_to_snapshots
 from scarcity.plans.store import ShortageStore, fill_row_defaults as _fill_row_defaults
 from scarcity.session import cut_lineage, run_dir
@@ -64,11 +64,11 @@ def backfill_archive_on(store: ShortageStore, archive: DataFrame) -> DataFrame:
     rest are cleaned and de-duplicated, the first by ``(source, line_no)`` winning, and
     inserted for dates the history does not hold. Returns per file date the lines, the
     quarantined lines, the snapshot rows and the inserted rows. A rerun inserts nothing."""
-    lines = cut_lineage(latest_delivery_lines(archive).withColumn("reason", quarantine_reason(archive)))
+    lines = latest_delivery_lines(archive)
+    lines = cut_lineage(lines.withColumn("reason", quarantine_reason(lines)))
     store.write_quarantine(lines.where(F.col("reason").isNotNull())
                                 .select("file_name", "line_no", "ingested_at", "reason", "file_date"))
-    valid = clean_values(typed_archive_lines(lines.where(F.col("reason").isNull())))
-    snapshot = cut_lineage(keep_first(valid, KEY, ("source", "line_no")))
+    snapshot = cut_lineage(snapshot_rows_from_lines(lines.where(F.col("reason").isNull())))
     inserted = store.append_snapshots(snapshot)
     per_file = lines.groupBy(F.col("file_date").alias("date_scraped")).agg(
         F.count("*").alias("lines"), F.count_if(F.col("reason").isNotNull()).alias("quarantined"))
