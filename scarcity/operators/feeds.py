@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scarcity.operators.cleaning import clean_rows
+from scarcity.session import cut_lineage
 from scarcity.sources.listing_html import extracted_rows, page_stats
 
 PAGE_ORDER = ("fetched_at", "page_id", "row_ord")
@@ -25,11 +26,17 @@ def pages_to_snapshots(pages: DataFrame) -> DataFrame:
 
 
 def snapshot_preview(pages: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` cleaned rows, in page order, of the newest extracted date."""
-    rows = page_snapshot_rows(pages)
-    newest = rows.agg(F.max("date_scraped")).scalar()
-    return (rows.where(F.col("date_scraped") == newest)
-                .orderBy(*PAGE_ORDER).limit(n)
+    """The first ``n`` cleaned rows, in page order, of the newest extracted date.
+
+    A row's date is its page's fetch date, so the newest extracted date is the newest
+    fetch date whenever that day's pages yield any row; only those pages are parsed. If
+    they yield none (all failed or in maintenance), every page is parsed once."""
+    newest_fetch = pages.where(F.col("html").isNotNull()).agg(F.max("fetched_on")).first()[0]
+    rows = cut_lineage(page_snapshot_rows(pages.where(F.col("fetched_on") == F.lit(newest_fetch))))
+    if rows.isEmpty():
+        rows = cut_lineage(page_snapshot_rows(pages))
+        rows = rows.where(F.col("date_scraped") == rows.agg(F.max("date_scraped")).scalar())
+    return (rows.orderBy(*PAGE_ORDER).limit(n)
                 .select("product_name", "status", "date_scraped"))
 
 
