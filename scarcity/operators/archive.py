@@ -15,6 +15,7 @@ from scarcity.operators.cleaning import (
     clean_valid_lines,
     clean_values,
     distinct_lines,
+    drop_blank_names,
     keep_first,
     quarantine_reason,
     typed_archive_lines,
@@ -74,7 +75,7 @@ def conflicting_duplicates(archive: DataFrame) -> DataFrame:
     """Cleaned keys listed more than once (exact repeats once), with the number of lines,
     the number of distinct statuses (null counts as one) and the status of the first line
     by ``(ingested_at, file_name, line_no)``."""
-    cleaned = clean_values(typed_archive_lines(distinct_lines(archive))).where(F.col("product_name") != "")
+    cleaned = clean_values(typed_archive_lines(drop_blank_names(distinct_lines(archive))))
     order = F.struct(*ARCHIVE_ORDER)
     return (cleaned.groupBy(*KEY)
                    .agg(F.count("*").alias("lines"),

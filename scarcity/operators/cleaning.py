@@ -55,9 +55,12 @@ def clean_values(df: DataFrame) -> DataFrame:
 
 def clean_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Clean names and statuses, drop blank names, and keep the first row by ``order`` per
-    cleaned name and date."""
-    cleaned = clean_values(df).where(F.col("product_name") != "")
-    return keep_first(cleaned, KEY, order)
+    cleaned name and date.
+
+    A cleaned name is empty exactly when the raw name is blank, so blank rows are dropped
+    on the raw name: the filter then costs one strip instead of a second title-casing when
+    the optimizer pushes it below the projection."""
+    return keep_first(clean_values(drop_blank_names(df)), KEY, order)
 
 
 def typed_archive_lines(archive: DataFrame) -> DataFrame:
