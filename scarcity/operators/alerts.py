@@ -73,6 +73,24 @@ def detect_alerts_all_dates(history: DataFrame) -> DataFrame:
     return _alert_rows(typed, F.col("alert_type"))
 
 
+def detect_alerts_on_dates(history: DataFrame, dates: DataFrame) -> DataFrame:
+    """Alerts for the given stored dates only (a ``date_scraped`` column), reading just those
+    dates and their previous stored dates.
+
+    Previous dates come from the calendar of the whole history; the history is then cut
+    to the target and previous dates before the one-pass detection, whose ``lag`` finds a
+    product's previous observation inside that cut exactly when it lies on the previous
+    stored date. Both date sets are at most one row per calendar day."""
+    cal = date_calendar(history).join(F.broadcast(dates.select(DATE).distinct()), DATE)
+    needed = (cal.select(DATE).union(cal.select(F.col("previous_date").alias(DATE)))
+                 .where(F.col(DATE).isNotNull()).distinct())
+    cut = history.join(F.broadcast(needed), DATE, "left_semi")
+    return (detect_alerts_all_dates(cut)
+            .join(F.broadcast(cal.where(F.col("previous_date").isNotNull())
+                                 .select(F.col(DATE).alias("triggered_at"))), "triggered_at", "left_semi")
+            .select(*ALERT_COLUMNS))
+
+
 def _day_products(history: DataFrame, day, status: str | None = None) -> DataFrame:
     cond = F.col(DATE) == day
     if status is not None:

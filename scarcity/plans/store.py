@@ -105,6 +105,26 @@ class ShortageStore:
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
+    # -- tables -----------------------------------------------------------------------
+    def create_tables(self) -> None:
+        """Create the history and alert log folders if they do not exist yet, so that
+        reads and appends work on an empty store."""
+        for path, schema, part in ((self.history_path, schemas.HISTORY, "date_scraped"),
+                                   (self.alerts_path, schemas.ALERTS, "triggered_at")):
+            if self._read(path, schema) is None:
+                self.spark.createDataFrame([], schema).write.mode("append").partitionBy(part).parquet(path)
+
+    def register_views(self) -> None:
+        """Expose the history and alert log as temporary views for ad hoc SQL."""
+        self.history().createOrReplaceTempView(labels.HISTORY_TABLE)
+        self.alerts().createOrReplaceTempView(labels.ALERT_TABLE)
+
+    def sql(self, text: str, **args) -> DataFrame:
+        """Run Spark SQL over the store's tables, with values bound as named parameters
+        (``:name`` in the text) rather than pasted into it."""
+        self.register_views()
+        return self.spark.sql(text, args=args or None)
+
     # -- reads ------------------------------------------------------------------------
     def _read(self, path: str, schema) -> DataFrame | None:
         try:

@@ -150,3 +150,11 @@ def test_empty_history_gives_empty_or_zero(spark):
     assert sn.latest_snapshot(empty).count() == 0
     kpi = db.kpi_summary(empty, spark.createDataFrame([], "id bigint"))
     assert tuple(kpi.first()) == (0, 0, 0, 0)
+
+
+def test_alerts_on_selected_dates(spark, hand_history):
+    every = al.detect_alerts_all_dates(hand_history)
+    for days in ([D(2024, 3, 5)], [D(2024, 3, 2), D(2024, 3, 9)], [D(2024, 3, 1)]):
+        dates = spark.createDataFrame([(d,) for d in days], "date_scraped date")
+        got = sorted(al.detect_alerts_on_dates(hand_history, dates).collect())
+        assert got == sorted(every.where(F.col("triggered_at").isin(days)).collect())

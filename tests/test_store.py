@@ -90,3 +90,13 @@ def test_csv_round_trip_and_date_replacement(spark):
     assert [r.product_name for r in back.where(F.col("date_scraped") == D(2025, 1, 2)).collect()] == ["Only"]
     header = spark.read.text(f"{path}/day=2025-01-02").first()[0]
     assert header == "product_name,status,date_scraped,source"
+
+
+def test_empty_store_tables_and_sql(spark):
+    store = ShortageStore(spark, run_dir(spark, "test-sql"))
+    store.create_tables()
+    assert store.history().count() == 0 and store.alerts().count() == 0
+    store.append_snapshots(snap(spark, [("Alpha", "Currently in Shortage", D(2025, 1, 1), "u"),
+                                        ("Bravo", "Resolved Shortage", D(2025, 1, 1), "u")]))
+    out = store.sql("SELECT product_name FROM medical_products WHERE status = :s", s="Resolved Shortage")
+    assert [r.product_name for r in out.collect()] == ["Bravo"]

@@ -71,3 +71,48 @@ def test_restart_neither_loses_nor_repeats(spark):
     batch = clean_batch(lines(spark, [r for rows in rounds for r in rows]))
     assert sorted(resumed.counts_table().collect()) == sorted(
         daily_counts(batch).select("date_scraped", "active_products", "resolved_products").collect())
+
+
+def listing_page(names_statuses):
+    rows = "".join(f"<tr><td><a>i</a><a>{n}</a></td><td>{s}</td></tr>" for n, s in names_statuses)
+    return f"<html><body><table id='cont'><tr><th>h</th></tr>{rows}</table></body></html>"
+
+
+def page_rows(day, page_id, names_statuses):
+    fetched = dt.datetime.combine(day, dt.time(9, 0))
+    return (page_id, 1, "https://feed.example/1", day, fetched, fetched, 200, listing_page(names_statuses))
+
+
+def test_page_stream_equals_daily_runs(spark):
+    from scarcity.plans.jobs import run_daily_ingest_on
+    from scarcity.plans.store import ShortageStore
+    from scarcity.streaming.ingest_stream import PageIngestStream
+
+    days = [dt.date(2025, 7, 1) + dt.timedelta(days=i) for i in range(4)]
+    listings = [[("alpha", A), ("beta", A)], [("alpha", A), ("beta", "Resolved"), ("gamma", A)],
+                [("alpha", A), ("gamma", A)], [("alpha", R), ("beta", A), ("gamma", A)]]
+    pages = [page_rows(d, i + 1, l) for i, (d, l) in enumerate(zip(days, listings))]
+
+    batch_store = ShortageStore(spark, run_dir(spark, "test-daily"))
+    frame = spark.createDataFrame(pages, schemas.LISTING_PAGES)
+    for d in days:
+        run_daily_ingest_on(batch_store, frame, d).collect()
+
+    root = run_dir(spark, "test-page-stream")
+    stream = PageIngestStream(ShortageStore(spark, f"{root}/store"), f"{root}/landing", f"{root}/ckpt")
+    for i, row in enumerate(pages):
+        spark.createDataFrame([row], schemas.LISTING_PAGES).write.parquet(f"{stream.landing}/round-{i}")
+        stream.start().awaitTermination()
+    # Replaying the last landed micro-batch changes nothing.
+    stream.process_batch(spark.createDataFrame(pages[-1:], schemas.LISTING_PAGES), 99)
+
+    cols = ["product_name", "status", "date_scraped", "source"]
+    assert sorted(stream.store.history().select(*cols).collect()) == sorted(batch_store.history().select(*cols).collect())
+    keys = ["product_name", "alert_type", "message", "triggered_at"]
+    streamed = sorted(stream.store.alerts().select(*keys).collect())
+    assert streamed == sorted(batch_store.alerts().select(*keys).collect())
+    assert [(r.product_name, r.alert_type, r.triggered_at.day) for r in streamed] == [
+        ("Alpha", "escasez_resuelta", 4), ("Beta", "escasez_resuelta", 2), ("Beta", "nueva_escasez", 4),
+        ("Gamma", "nueva_escasez", 2)]
+    runs = stream.runs().where(F.col("batch_id") < 99).orderBy("date_scraped").collect()
+    assert [(r.loaded_rows, r.alerts_stored) for r in runs] == [(2, 0), (3, 2), (2, 0), (3, 2)]
