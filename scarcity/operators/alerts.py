@@ -22,7 +22,7 @@ from scarcity.functions import duckdb_sql as S
 
 from scarcity import labels
 from scarcity.functions import alert_message
-from scarcity.operators.snapshots import DATE, as_of_date, date_calendar, previous_date
+from scarcity.operators.snapshots import DATE, as_of_date, date_calendar, date_list, previous_date
 
 ALERT_KEY = ("product_name", "alert_type", "triggered_at")
 ALERT_COLUMNS = ("product_name", "alert_type", "message", "triggered_at")
@@ -77,18 +77,20 @@ def detect_alerts_on_dates(history: DataFrame, dates: DataFrame) -> DataFrame:
     """Alerts for the given stored dates only (a ``date_scraped`` column), reading just those
     dates and their previous stored dates.
 
-    Previous dates come from the calendar of the whole history; the history is then cut
-    to the target and previous dates before the one-pass detection, whose ``lag`` finds a
-    product's previous observation inside that cut exactly when it lies on the previous
-    stored date. Both date sets are at most one row per calendar day."""
-    cal = date_calendar(history).join(F.broadcast(dates.select(DATE).distinct()), DATE)
-    needed = (cal.select(DATE).union(cal.select(F.col("previous_date").alias(DATE)))
-                 .where(F.col(DATE).isNotNull()).distinct())
-    cut = history.join(F.broadcast(needed), DATE, "left_semi")
-    return (detect_alerts_all_dates(cut)
-            .join(F.broadcast(cal.where(F.col("previous_date").isNotNull())
-                                 .select(F.col(DATE).alias("triggered_at"))), "triggered_at", "left_semi")
-            .select(*ALERT_COLUMNS))
+    Previous dates come from the calendar of the whole history (partition values only);
+    the history is then cut to the target and previous dates, which prunes a
+    date-partitioned history to those partitions, before the one-pass detection. Its
+    ``lag`` finds a product's previous observation inside the cut exactly when that lies
+    on the previous stored date. The date lists hold at most one value per day."""
+    targets = date_list(dates)
+    if not targets:
+        return detect_alerts_all_dates(history.limit(0))
+    cal = date_calendar(history).where(F.col(DATE).isin(targets)).select(DATE, "previous_date")
+    pairs = cal.collect()
+    needed = sorted({d for row in pairs for d in row if d is not None})
+    alerting = [row[DATE] for row in pairs if row["previous_date"] is not None]
+    cut = history.where(F.col(DATE).isin(needed))
+    return detect_alerts_all_dates(cut).where(F.col("triggered_at").isin(alerting))
 
 
 def _day_products(history: DataFrame, day, status: str | None = None) -> DataFrame:

@@ -41,6 +41,13 @@ def stored_dates(history: DataFrame) -> DataFrame:
     return history.select(DATE).where(F.col(DATE).isNotNull()).distinct()
 
 
+def date_list(df: DataFrame, column: str = DATE) -> list[dt.date]:
+    """The distinct non-null dates of a column, on the driver. Bounded by the calendar (one
+    value per day), so it is safe to collect; used to prune date partitions with ``isin``,
+    which a semi-join against an unfiltered date set would not do."""
+    return [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect()]
+
+
 def previous_snapshot_date(history: DataFrame) -> DataFrame:
     """``(date_scraped, previous_date)`` for every stored date; null for the first.
 

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from scarcity import labels, schemas
 from scarcity.operators.alerts import ALERT_COLUMNS, ALERT_KEY
 from scarcity.operators.cleaning import conform_columns
-from scarcity.operators.snapshots import stored_dates
+from scarcity.operators.snapshots import date_list, stored_dates
 from scarcity.session import cut_lineage
 
 SNAPSHOT_COLUMNS = ("product_name", "status", "date_scraped", "source")
@@ -187,8 +187,10 @@ class ShortageStore:
         """Append alerts whose key the log does not hold yet, each once, with fresh ids.
         Returns the appended ``(product_name, alert_type, message, triggered_at)``."""
         log = self.alerts()
-        fresh = (alerts.select(*ALERT_COLUMNS).dropDuplicates(list(ALERT_KEY))
-                       .join(log.select(*ALERT_KEY), list(ALERT_KEY), "left_anti"))
+        candidates = cut_lineage(alerts.select(*ALERT_COLUMNS).dropDuplicates(list(ALERT_KEY)))
+        # Only the log's partitions of the candidates' dates can hold their keys.
+        logged = log.where(F.col("triggered_at").isin(date_list(candidates, "triggered_at")))
+        fresh = candidates.join(logged.select(*ALERT_KEY), list(ALERT_KEY), "left_anti")
         numbered = with_sequential_ids(fresh, ("triggered_at", "alert_type", "product_name"),
                                        self._next_id(log))
         if numbered.isEmpty():

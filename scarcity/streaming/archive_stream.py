@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scarcity import labels, schemas
 from scarcity.operators.cleaning import ARCHIVE_ORDER, KEY, clean_valid_lines, keep_first
+from scarcity.operators.snapshots import date_list
 
 SNAPSHOT_COLUMNS = ("product_name", "status", "date_scraped", "source", "file_name", "line_no")
 
@@ -83,18 +84,18 @@ class ArchiveStream:
         spark = lines.sparkSession
         rows = clean_batch(lines).persist()
         try:
-            dates = rows.select("date_scraped").distinct()
+            # A micro-batch's dates: at most one value per calendar day. Filtering the
+            # date-partitioned sink with them reads only those partitions.
+            dates = date_list(rows)
             written = _read_parquet(spark, self.sink)
             if written is not None:
-                # The batch's dates are at most one row per calendar day.
-                existing = written.join(F.broadcast(dates), "date_scraped", "left_semi").select(*KEY)
+                existing = written.where(F.col("date_scraped").isin(dates)).select(*KEY)
                 rows_new = rows.join(existing, list(KEY), "left_anti")
             else:
                 rows_new = rows
             (rows_new.select(*SNAPSHOT_COLUMNS).write.mode("append")
                      .partitionBy("date_scraped").parquet(self.sink))
-            sink = spark.read.parquet(self.sink)
-            touched = sink.join(F.broadcast(dates), "date_scraped", "left_semi")
+            touched = spark.read.parquet(self.sink).where(F.col("date_scraped").isin(dates))
             (daily_counts(touched).write.mode("overwrite")
                                   .option("partitionOverwriteMode", "dynamic")
                                   .partitionBy("date_scraped").parquet(self.counts))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 from scarcity.operators import alerts as al
 from scarcity.operators import cleaning as cl
@@ -59,3 +60,13 @@ def test_no_python_outside_page_parsing(spark, small):
 def test_alert_calendar_is_broadcast(spark, small):
     text = plan(al.detect_alerts_all_dates(tables.history(spark, small)))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_selected_dates_prune_partitions(spark, small, tmp_path):
+    path = os.path.join(str(tmp_path), "history_by_date")
+    tables.history(spark, small).write.partitionBy("date_scraped").parquet(path)
+    history = spark.read.parquet(path)
+    dates = spark.createDataFrame([(dt.date(2025, 3, 1),)], "date_scraped date")
+    text = plan(al.detect_alerts_on_dates(history, dates))
+    # The target date and its previous stored date, and nothing else, are read.
+    assert re.search(r"PartitionFilters: \[date_scraped#\d+ IN \(2025-02-28,2025-03-01\)", text)
