@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scarcity.functions import duckdb_sql as S
 
+from scarcity import labels
 from scarcity.functions import file_date_from_name
 from scarcity.operators.cleaning import (
     ARCHIVE_ORDER,
@@ -63,6 +64,26 @@ def archive_snapshot_rows(archive: DataFrame) -> DataFrame:
     return snapshot_rows_from_lines(lines.where(quarantine_reason(lines).isNull()))
 
 
+def feed_disagreement(archive: DataFrame) -> DataFrame:
+    """Products and dates on which feeds list different cleaned statuses.
+
+    Each feed's view of a product on a date is its first valid line for it (by line
+    number) in the feed's latest delivery of that date; feeds are told apart by the feed
+    id in the file name, so lines without a source still count. One row per product and
+    date whose feeds disagree: the number of feeds listing it, of distinct statuses (null
+    counts as one), and of feeds listing it ACTIVE and RESOLVED."""
+    lines = latest_delivery_lines(archive)
+    valid = clean_values(typed_archive_lines(lines.where(quarantine_reason(lines).isNull())))
+    per_feed = keep_first(valid, (*KEY, "feed_id"), ("line_no",))
+    return (per_feed.groupBy(*KEY)
+                    .agg(F.count("*").alias("feeds"),
+                         (F.countDistinct("status") + F.max(F.col("status").isNull().cast("int")))
+                         .cast("bigint").alias("statuses"),
+                         F.count_if(F.col("status") == labels.ACTIVE).alias("active_feeds"),
+                         F.count_if(F.col("status") == labels.RESOLVED).alias("resolved_feeds"))
+                    .where(F.col("statuses") > 1))
+
+
 def unloaded_rows(batch: DataFrame, history: DataFrame) -> DataFrame:
     """Batch rows whose date the history does not hold at all; null dates are dropped.
     The stored dates are at most one row per calendar day, so they are broadcast."""
@@ -234,3 +255,18 @@ FROM j
 WHERE NOT in_h OR NOT in_a
    OR NOT (CASE WHEN archive_status IS NULL THEN h_null AND history_status IS NULL
                 ELSE NOT h_null AND history_status = archive_status AND h_max = archive_status END)"""
+
+FEED_DISAGREEMENT_SQL = f"""
+WITH {_ARCHIVE_SNAPSHOT},
+per_feed AS (
+  SELECT {S.clean_name('product_name')} AS product_name, {S.clean_status('status')} AS status,
+         {S.parse_date('date_scraped')} AS date_scraped, feed_id
+  FROM checked WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY {S.clean_name('product_name')}, {S.parse_date('date_scraped')}, feed_id
+                             ORDER BY line_no) = 1)
+SELECT product_name, date_scraped, count(*) AS feeds,
+       count(DISTINCT status) + max(CASE WHEN status IS NULL THEN 1 ELSE 0 END) AS statuses,
+       count(*) FILTER (WHERE status = {S.ACTIVE}) AS active_feeds,
+       count(*) FILTER (WHERE status = {S.RESOLVED}) AS resolved_feeds
+FROM per_feed GROUP BY product_name, date_scraped
+HAVING count(DISTINCT status) + max(CASE WHEN status IS NULL THEN 1 ELSE 0 END) > 1"""

@@ -247,6 +247,10 @@ def conflicting_duplicates(spark, folder):
     return ar.conflicting_duplicates(_archive(spark, folder))
 
 
+def feed_disagreement(spark, folder):
+    return ar.feed_disagreement(_archive(spark, folder))
+
+
 def late_arrivals(spark, folder):
     return ar.late_arrivals(_archive(spark, folder))
 

@@ -65,6 +65,7 @@ CASES = {
     "unloaded_rows": (q.unloaded_rows, archive.UNLOADED_ROWS_SQL, False),
     "conflicting_duplicates": (q.conflicting_duplicates, archive.CONFLICTING_DUPLICATES_SQL, False),
     "late_arrivals": (q.late_arrivals, archive.LATE_ARRIVALS_SQL, False),
+    "feed_disagreement": (q.feed_disagreement, archive.FEED_DISAGREEMENT_SQL, False),
     "feed_overlap": (q.feed_overlap, archive.FEED_OVERLAP_SQL, False),
     "backfill_archive": (jobs.backfill_archive, archive.BACKFILL_ARCHIVE_SQL, False),
     "archive_vs_history_diff": (q.archive_vs_history_diff, archive.ARCHIVE_VS_HISTORY_DIFF_SQL, False),
