@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 
 from scarcity import labels
 from scarcity.operators.alerts import detect_alerts, detect_alerts_all_dates
-from scarcity.operators.archive import latest_delivery_lines, snapshot_rows_from_lines
+from scarcity.operators.archive import latest_delivery_lines, snapshot_rows_from_lines, with_file_identity
 from scarcity.operators.cleaning import quarantine_reason, typed_archive_lines
+from scarcity.operators.cleaning import validate_archive_rows as _validate
 from scarcity.operators.feeds import pages_to_snapshots as _pages_to_snapshots
 from scarcity.plans.store import ShortageStore, fill_row_defaults as _fill_row_defaults
 from scarcity.session import cut_lineage, run_dir
@@ -138,6 +139,18 @@ def fill_row_defaults(spark: SparkSession, folder: str) -> DataFrame:
     return _fill_row_defaults(_pages_to_snapshots(tables.listing_pages(spark, folder)))
 
 
+def validate_archive_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the archive's invalid lines, each with one reason, into a store's
+    quarantine table (one folder per file date), and return what was written."""
+    store = ShortageStore(spark, run_dir(spark, "quarantine"))
+    bad = with_file_identity(_validate(tables.archive_lines(spark, folder)))
+    store.write_quarantine(bad.select("file_name", "line_no", "ingested_at", "reason", "file_date"))
+    written = store.quarantine()
+    if written is None:
+        return spark.createDataFrame([], "file_name string, line_no bigint, ingested_at timestamp, reason string")
+    return written.select("file_name", "line_no", "ingested_at", "reason")
+
+
 def read_snapshot_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Archive lines as typed snapshot rows, every line kept: names, statuses and sources
     exactly as read, ``date_scraped`` parsed (null when not an ISO date)."""

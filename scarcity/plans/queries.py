@@ -235,10 +235,6 @@ def conform_columns(spark, folder):
     return cl.conform_columns(_archive(spark, folder))
 
 
-def validate_archive_rows(spark, folder):
-    return cl.validate_archive_rows(_archive(spark, folder))
-
-
 def unloaded_rows(spark, folder):
     return ar.unloaded_rows(cl.clean_snapshot(_archive(spark, folder)), _h(spark, folder))
 

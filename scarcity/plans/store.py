@@ -45,6 +45,15 @@ CSV_OPTIONS = {
 }
 
 
+QUARANTINE = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("ingested_at", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("file_date", T.DateType()),
+])
+
+
 def _required(c: str) -> Column:
     return F.when(F.col(c).isNull(), F.raise_error(F.lit(f"{c} is required"))).otherwise(F.col(c))
 
@@ -206,10 +215,8 @@ class ShortageStore:
               .partitionBy("file_date").parquet(self.quarantine_path))
 
     def quarantine(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.quarantine_path)
-        except AnalysisException:
-            return None
+        """The quarantined lines written so far, or None before the first write."""
+        return self._read(self.quarantine_path, QUARANTINE)
 
     def write_archive(self, snapshots: DataFrame) -> None:
         """Write snapshot rows as UTF-8 CSV, one directory per date; writing a date again

@@ -61,7 +61,7 @@ CASES = {
     "conform_columns": (q.conform_columns, cleaning.CONFORM_COLUMNS_SQL, False),
     "read_snapshot_csv": (jobs.read_snapshot_csv, cleaning.READ_SNAPSHOT_CSV_SQL, False),
     "dedupe_keep_first": (q.dedupe_keep_first, cleaning.DEDUPE_KEEP_FIRST_SQL, False),
-    "validate_archive_rows": (q.validate_archive_rows, cleaning.VALIDATE_ARCHIVE_ROWS_SQL, False),
+    "validate_archive_rows": (jobs.validate_archive_rows, cleaning.VALIDATE_ARCHIVE_ROWS_SQL, False),
     "unloaded_rows": (q.unloaded_rows, archive.UNLOADED_ROWS_SQL, False),
     "conflicting_duplicates": (q.conflicting_duplicates, archive.CONFLICTING_DUPLICATES_SQL, False),
     "late_arrivals": (q.late_arrivals, archive.LATE_ARRIVALS_SQL, False),
