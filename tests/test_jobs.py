@@ -5,8 +5,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from scarcity.plans import jobs
-from scarcity.plans.store import ShortageStore
-from scarcity.session import run_dir
 from scarcity.sources import tables
 
 
