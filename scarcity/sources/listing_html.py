@@ -14,7 +14,9 @@ parser stops as soon as the listing table is closed.
 
 from __future__ import annotations
 
+import re
 import sys
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -62,7 +64,7 @@ class _ListingTableParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, _Node | None]] = []
         self.table: _Node | None = None
-        self._closed_void: list[str] = []
+        self._closed_void: dict[str, int] = {}
         self._text: list[str] = []
 
     # -- text -----------------------------------------------------------------------
@@ -127,19 +129,76 @@ class _ListingTableParser(HTMLParser):
         self._start(tag, attrs)
         if tag in VOID_ELEMENTS:
             self._end(tag)
-            self._closed_void.append(tag)
+            self._closed_void[tag] = self._closed_void.get(tag, 0) + 1
 
     def handle_startendtag(self, tag, attrs):
         self._start(tag, attrs)
         self._end(tag)
 
     def handle_endtag(self, tag):
-        if tag in self._closed_void:
-            self._closed_void.remove(tag)
+        # An end tag for a void element already closed by its start tag is dropped.
+        if self._closed_void.get(tag):
+            self._closed_void[tag] -= 1
             return
         self._end(tag)
 
 
+# Tokens of plain, well-formed markup: text, a start tag whose attributes are all
+# well-formed (quoted values without angle brackets, unquoted values without slashes), an
+# end tag, or a doctype. On such tokens the standard parser's events are unambiguous, so
+# they can be produced with one regular expression per token; anything else (comments,
+# raw-text elements, a stray '<', unusual attribute syntax) sends the whole page to the
+# standard parser instead.
+_ATTR_VALUE = r"""(?:"[^"<>]*"|'[^'<>]*'|[^\s"'<>=/`]+)"""
+_ATTR_NAME = r"[a-zA-Z_:][-a-zA-Z0-9_:.]*"
+_FAST_TOKEN = re.compile(
+    r"([^<]+)"
+    r"|<([a-zA-Z][a-zA-Z0-9]*)((?:\s+" + _ATTR_NAME + r"(?:\s*=\s*" + _ATTR_VALUE + r")?)*)\s*(/?)>"
+    r"|</([a-zA-Z][a-zA-Z0-9]*)\s*>"
+    r"|<![dD][oO][cC][tT][yY][pP][eE]([^>]*)>")
+_FAST_ATTR = re.compile("(" + _ATTR_NAME + r")(?:\s*=\s*(" + _ATTR_VALUE + "))?")
+_RAW_TEXT = frozenset({"script", "style"})
+
+
+def _tag_attrs(text: str) -> list[tuple[str, str | None]]:
+    attrs = []
+    for name, value in _FAST_ATTR.findall(text):
+        if value[:1] in ("'", '"'):
+            value = value[1:-1]
+        attrs.append((name.lower(), unescape(value) if value else (None if value == "" else value)))
+    return attrs
+
+
+def _fast_feed(builder: _ListingTableParser, html: str) -> bool:
+    """Feed ``html`` to ``builder`` token by token; False as soon as a token is not plain
+    markup (the builder is then discarded and the page parsed by the standard parser)."""
+    pos, end = 0, len(html)
+    match = _FAST_TOKEN.match
+    while pos < end:
+        m = match(html, pos)
+        if m is None:
+            return False
+        text, start, attrs, closing, end_tag, doctype = m.groups()
+        if text is not None:
+            builder.handle_data(unescape(text))
+        elif start is not None:
+            tag = start.lower()
+            if tag in _RAW_TEXT:
+                return False
+            parsed = _tag_attrs(attrs) if tag == "table" else []
+            if closing:
+                builder.handle_startendtag(tag, parsed)
+            else:
+                builder.handle_starttag(tag, parsed)
+        elif end_tag is not None:
+            builder.handle_endtag(end_tag.lower())
+        else:
+            builder.handle_decl("DOCTYPE" + doctype)
+        pos = m.end()
+    builder._flush()
+    return True
+
+
 def _descendants(node: _Node, name: str) -> list[_Node]:
     found = []
     stack = list(reversed(node.children))
@@ -166,16 +225,19 @@ def _text(node: _Node) -> str:
     return "".join(pieces)
 
 
-def parse_listing(html: str | None) -> tuple[bool, list[tuple[int, str, str]]]:
+def parse_listing(html: str | None, fast: bool = True) -> tuple[bool, list[tuple[int, str, str]]]:
     """Parse one page: whether it has a listing table, and its ``(row_ord, name, status)``
     rows. ``row_ord`` is the row's 1-based position among the table's rows after the
-    header, counting rows that are skipped."""
+    header, counting rows that are skipped. ``fast`` tokenizes plain markup directly and
+    leaves any other page to the standard parser; both build the same tree."""
     if html is None:
         return False, []
     parser = _ListingTableParser()
     try:
-        parser.feed(html)
-        parser.close()
+        if not (fast and _fast_feed(parser, html)):
+            parser = _ListingTableParser()
+            parser.feed(html)
+            parser.close()
     except _TableClosed:
         pass
     table = parser.table

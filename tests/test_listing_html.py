@@ -1,6 +1,11 @@
 """Extraction of listing rows from HTML, on made-up pages."""
 
 import datetime as dt
+import os
+
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from scarcity import schemas
 from scarcity.operators.feeds import feed_fetch_health, pages_to_snapshots
@@ -105,3 +110,30 @@ def test_feed_fetch_health_counts(spark):
     health = feed_fetch_health(make_pages(spark, htmls)).first()
     assert (health.pages, health.failed, health.no_table, health.repeat_days, health.late,
             health.rows_extracted) == (3, 1, 1, 1, 0, 2)
+
+
+# Made-up markup fragments, many of them malformed on purpose, to compare the direct
+# tokenizer with the standard parser.
+FRAGMENTS = [
+    "<tr>", "</tr>", "<td>", "</td>", "<td class=x>", "<TD>", "</TD>", "<a>", "</a>", "<a href='/p/1'>",
+    "<a href=/p/2>", "<b>", "</b>", "<span>", "</span>", "<img src='i.png'>", "</img>", "<br/>", "<br>",
+    "<table id='cont'>", "<table id=cont>", "<table ID=\"cont\" id='other'>", "<table>", "</table>",
+    "<th>", "</th>", "name", " padded ", "\n", "A &amp; B", "&lt;x&gt;", "&nbsp;", "&#233;", "5 < 6",
+    "<!-- note -->", "<!-- <tr> -->", "<script>var a = '<td>';</script>", "<style>td{}</style>",
+    "<?php x ?>", "<!DOCTYPE html>", "</div>", "<div>", "<p>", "</p>", "<a/>", "<td/>", "</ td>",
+    "<a title=\"x>y\">", "<a data-x=a/b>", "<a b c>", "<", ">", "&", "<x y='1' y='2'>", "</>",
+]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=60))
+def test_direct_tokenizer_matches_standard_parser(fragments):
+    html = "".join(fragments)
+    assert parse_listing(html) == parse_listing(html, fast=False)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_direct_tokenizer_on_stored_pages(spark, data_dir, scale):
+    pages = spark.read.parquet(os.path.join(data_dir, scale, "listing_pages.parquet")).select("html").collect()
+    for row in pages:
+        assert parse_listing(row.html) == parse_listing(row.html, fast=False)
