@@ -291,13 +291,14 @@ def _stats_batches(batches):
 
 
 def spread_pages(pages: DataFrame) -> DataFrame:
-    """Hash-distribute pages by ``page_id`` over at least as many tasks as the cluster has
-    cores. Parsing runs at about a megabyte per second per core, while a page file may be
-    a single row group read by one task; moving the html once costs far less than the
-    parse it spreads. Partition count never drops below the input's own."""
-    spark = pages.sparkSession
-    n = max(spark.sparkContext.defaultParallelism, pages.rdd.getNumPartitions())
-    return pages.repartition(n, "page_id")
+    """Hash-distribute pages by ``page_id`` when they arrive in fewer partitions than the
+    cluster has cores. Parsing costs far more than moving the html once, and a small page
+    file may be a single row group read by one task; a large input already split into many
+    file partitions is parsed where it is read."""
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(cores, "page_id")
 
 
 def extracted_rows(pages: DataFrame) -> DataFrame:
