@@ -90,12 +90,12 @@ def daily_alert_run_on(store: ShortageStore, as_of: dt.date | None = None) -> Da
         as_of = history.agg(F.max("date_scraped")).first()[0]
     if as_of is None:
         return store.append_alerts(detect_alerts(history, "1970-01-01").limit(0))
-    return store.append_alerts(cut_lineage(detect_alerts(history, as_of)))
+    return store.append_alerts(detect_alerts(history, as_of))
 
 
 def append_alerts_on(store: ShortageStore) -> DataFrame:
     """Recompute alerts for every stored date and append those whose key is not logged."""
-    return store.append_alerts(cut_lineage(detect_alerts_all_dates(store.history())))
+    return store.append_alerts(detect_alerts_all_dates(store.history()))
 
 
 # -- runs over a folder of tables ----------------------------------------------------------

@@ -194,7 +194,9 @@ class ShortageStore:
 
     def append_alerts(self, alerts: DataFrame) -> DataFrame:
         """Append alerts whose key the log does not hold yet, each once, with fresh ids.
-        Returns the appended ``(product_name, alert_type, message, triggered_at)``."""
+        Returns the appended ``(product_name, alert_type, message, triggered_at)``. The
+        candidates are materialised once in the checkpoint folder, so the log check, the
+        numbering and the returned rows all see the same alerts."""
         log = self.alerts()
         candidates = cut_lineage(alerts.select(*ALERT_COLUMNS).dropDuplicates(list(ALERT_KEY)))
         # Only the log's partitions of the candidates' dates can hold their keys.

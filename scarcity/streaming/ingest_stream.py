@@ -52,10 +52,10 @@ class PageIngestStream:
 
     def process_batch(self, pages: DataFrame, batch_id: int) -> None:
         snapshot = cut_lineage(pages_to_snapshots(pages))
-        loaded = cut_lineage(self.store.append_snapshots(snapshot))
+        # Both appends return rows already materialised in the checkpoint folder.
+        loaded = self.store.append_snapshots(snapshot)
         dates = loaded.select("date_scraped").distinct()
-        alerts = cut_lineage(detect_alerts_on_dates(self.store.history(), dates))
-        stored = self.store.append_alerts(alerts)
+        stored = self.store.append_alerts(detect_alerts_on_dates(self.store.history(), dates))
         per_date = (loaded.groupBy("date_scraped").agg(F.count("*").alias("loaded_rows"))
                           .join(stored.groupBy(F.col("triggered_at").alias("date_scraped"))
                                       .agg(F.count("*").alias("alerts_stored")), "date_scraped", "left")
