@@ -154,6 +154,22 @@ def alert_log_reconcile(history: DataFrame, alerts: DataFrame) -> DataFrame:
                 .where(F.col("issue").isNotNull()))
 
 
+def alert_coverage(history: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per date, how completely the log holds the alerts recomputed from the history:
+    expected alerts, expected alerts stored at least once, stored more than once, and
+    stored alerts that were not expected. A day lost in a crash shows as expected alerts
+    with none stored; a rerun shows as repeated ones."""
+    expected = detect_alerts_all_dates(history).select(*ALERT_KEY).withColumn("expected", F.lit(True))
+    stored = alerts.groupBy(*ALERT_KEY).agg(F.count("*").alias("n"))
+    both = expected.join(stored, list(ALERT_KEY), "full_outer")
+    is_expected = F.coalesce(F.col("expected"), F.lit(False))
+    return both.groupBy("triggered_at").agg(
+        F.count_if(is_expected).alias("expected"),
+        F.count_if(is_expected & F.col("n").isNotNull()).alias("stored"),
+        F.count_if(is_expected & (F.col("n") > 1)).alias("repeated"),
+        F.count_if(~is_expected).alias("unexpected"))
+
+
 # -- the same results stated in DuckDB SQL over the tables, for checking ------------------
 _CALENDAR = """cal AS (SELECT d, lag(d) OVER (ORDER BY d) AS p
                 FROM (SELECT DISTINCT date_scraped AS d FROM medical_products))"""
@@ -230,3 +246,16 @@ DAILY_ALERT_RUN_SQL = f"""
 SELECT a.* FROM ({DETECT_ALERTS_SQL}) a
 WHERE NOT EXISTS (SELECT 1 FROM alert_log l WHERE l.product_name = a.product_name
                   AND l.alert_type = a.alert_type AND l.triggered_at = a.triggered_at)"""
+
+ALERT_COVERAGE_SQL = f"""
+WITH expected AS (SELECT product_name, alert_type, triggered_at FROM ({DETECT_ALERTS_ALL_DATES_SQL})),
+stored AS (SELECT product_name, alert_type, triggered_at, count(*) AS n FROM alert_log
+           GROUP BY product_name, alert_type, triggered_at),
+j AS (SELECT coalesce(e.triggered_at, s.triggered_at) AS triggered_at, e.product_name IS NOT NULL AS expected, s.n
+      FROM expected e FULL OUTER JOIN stored s
+        ON e.product_name = s.product_name AND e.alert_type = s.alert_type AND e.triggered_at = s.triggered_at)
+SELECT triggered_at, count(*) FILTER (WHERE expected) AS expected,
+       count(*) FILTER (WHERE expected AND n IS NOT NULL) AS stored,
+       count(*) FILTER (WHERE expected AND n > 1) AS repeated,
+       count(*) FILTER (WHERE NOT expected) AS unexpected
+FROM j GROUP BY triggered_at"""

@@ -161,6 +161,10 @@ def alert_log_reconcile(spark, folder):
     return al.alert_log_reconcile(_h(spark, folder), _alerts(spark, folder))
 
 
+def alert_coverage(spark, folder):
+    return al.alert_coverage(_h(spark, folder), _alerts(spark, folder))
+
+
 # -- dashboard ----------------------------------------------------------------------------
 def kpi_summary(spark, folder):
     return db.kpi_summary(_h(spark, folder), _alerts(spark, folder))

@@ -158,3 +158,15 @@ def test_alerts_on_selected_dates(spark, hand_history):
         dates = spark.createDataFrame([(d,) for d in days], "date_scraped date")
         got = sorted(al.detect_alerts_on_dates(hand_history, dates).collect())
         assert got == sorted(every.where(F.col("triggered_at").isin(days)).collect())
+
+
+def test_alert_coverage(spark, hand_history):
+    expected = al.detect_alerts_all_dates(hand_history)
+    # A made-up log: 03-02 lost in a crash, 03-05 stored twice, one stray alert on 03-09.
+    stored = (expected.where(F.col("triggered_at") != D(2024, 3, 2))
+              .unionByName(expected.where(F.col("triggered_at") == D(2024, 3, 5)))
+              .unionByName(spark.createDataFrame([("Zulu", "nueva_escasez", "x", D(2024, 3, 9))],
+                                                 "product_name string, alert_type string, message string, triggered_at date")))
+    out = {r.triggered_at.day: (r.expected, r.stored, r.repeated, r.unexpected)
+           for r in al.alert_coverage(hand_history, stored).collect()}
+    assert out == {2: (2, 0, 0, 0), 5: (2, 2, 2, 0), 9: (2, 2, 0, 1)}

@@ -41,6 +41,7 @@ CASES = {
     "alert_message": (q.alert_message, alerts.ALERT_MESSAGE_SQL, False),
     "daily_alert_counts": (q.daily_alert_counts, alerts.DAILY_ALERT_COUNTS_SQL, False),
     "alert_log_reconcile": (q.alert_log_reconcile, alerts.ALERT_LOG_RECONCILE_SQL, False),
+    "alert_coverage": (q.alert_coverage, alerts.ALERT_COVERAGE_SQL, False),
     "append_alerts": (jobs.append_alerts, alerts.APPEND_ALERTS_SQL, False),
     "daily_alert_run": (jobs.daily_alert_run, alerts.DAILY_ALERT_RUN_SQL, False),
     "kpi_summary": (q.kpi_summary, dashboard.KPI_SUMMARY_SQL, False),
