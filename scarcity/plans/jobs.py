@@ -107,35 +107,46 @@ def store_over(spark: SparkSession, folder: str, label: str) -> ShortageStore:
 
 
 def run_daily_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily run for the folder's latest fetch date, into a new store layered over the
+    folder's history and alert log; returns the run summary."""
     store = store_over(spark, folder, "daily-ingest")
     return run_daily_ingest_on(store, tables.listing_pages(spark, folder))
 
 
 def backfill_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the folder's CSV archive into a new store over its history; returns per file
+    date the lines, quarantined lines, snapshot rows and inserted rows."""
     store = store_over(spark, folder, "backfill")
     return backfill_archive_on(store, tables.archive_lines(spark, folder))
 
 
 def daily_alert_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Raise the latest stored date's alerts and append those the log lacks; returns them."""
     return daily_alert_run_on(store_over(spark, folder, "alert-run"))
 
 
 def append_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Recompute every date's alerts and append those the log lacks; returns them."""
     return append_alerts_on(store_over(spark, folder, "append-alerts"))
 
 
 def append_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the snapshot rows extracted from the folder's pages into a new store over its
+    history, skipping stored dates; returns the inserted rows."""
     store = store_over(spark, folder, "append-snapshots")
     return store.append_snapshots(_pages_to_snapshots(tables.listing_pages(spark, folder)))
 
 
 def write_snapshot_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the snapshot rows extracted from the folder's pages as a CSV archive, one
+    directory per date, and return what reads back."""
     store = ShortageStore(spark, run_dir(spark, "csv-archive"))
     store.write_archive(_pages_to_snapshots(tables.listing_pages(spark, folder)))
     return store.read_archive()
 
 
 def fill_row_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """History rows (sequential ids, load time) for the snapshot rows of the folder's pages."""
     return _fill_row_defaults(_pages_to_snapshots(tables.listing_pages(spark, folder)))
 
 
