@@ -53,7 +53,8 @@ def build_session(master: str | None = None, app_name: str = "scarcity",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
                .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

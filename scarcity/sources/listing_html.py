@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scarcity.sources.tables import spread
+
 # Elements that never hold content, so their start tag also closes them.
 VOID_ELEMENTS = frozenset({
     "area", "base", "basefont", "bgsound", "br", "col", "command", "embed", "frame", "hr",
@@ -295,10 +297,7 @@ def spread_pages(pages: DataFrame) -> DataFrame:
     cluster has cores. Parsing costs far more than moving the html once, and a small page
     file may be a single row group read by one task; a large input already split into many
     file partitions is parsed where it is read."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= cores:
-        return pages
-    return pages.repartition(cores, "page_id")
+    return spread(pages, "page_id")
 
 
 def extracted_rows(pages: DataFrame) -> DataFrame:

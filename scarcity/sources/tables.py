@@ -32,9 +32,14 @@ def alert_log(spark: SparkSession, folder: str) -> DataFrame:
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition an input that arrives in fewer partitions than the cluster has cores,
     so that per-row work such as name cleaning runs on every core. A large input, already
-    split into many file partitions, is returned untouched and pays no shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    split into many file partitions, is returned untouched and pays no shuffle; so is any
+    input when the session cannot report partition counts (a remote session)."""
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores, *keys)
 
