@@ -173,7 +173,7 @@ def relapse_products(history: DataFrame) -> DataFrame:
                 .agg(F.count("*").alias("relapses"), F.max(DATE).alias("last_relapse")))
 
 
-def shortage_episodes(history: DataFrame) -> DataFrame:
+def _episodes(history: DataFrame) -> DataFrame:
     """Maximal runs of consecutive stored dates on which a product is ACTIVE, with how each
     ended on the next stored date: ``resolved``, ``absent``, ``other``, or ``open`` when
     the run reaches the last stored date.
@@ -205,14 +205,21 @@ def shortage_episodes(history: DataFrame) -> DataFrame:
                 .select("product_name", "episode_start",
                         F.col("_last")[DATE].alias("episode_end"), "snapshots",
                         F.col("_last")["ended_by"].alias("ended_by"),
-                        F.col("_last")["next_date"].alias("_next_date")))
+                        F.col("_last")["next_date"].alias("next_date")))
+
+
+def shortage_episodes(history: DataFrame) -> DataFrame:
+    """Shortage episodes ``(product_name, episode_start, episode_end, snapshots, ended_by)``:
+    maximal runs of consecutive stored dates on which a product is ACTIVE, ended by
+    ``resolved``, ``absent``, ``other`` or still ``open``."""
+    return _episodes(history).drop("next_date")
 
 
 def time_to_resolution(history: DataFrame) -> DataFrame:
     """Episodes that ended resolved: days from the episode start to the resolving date."""
-    ep = shortage_episodes(history).where(F.col("ended_by") == "resolved")
-    return ep.select("product_name", "episode_start", F.col("_next_date").alias("resolved_on"),
-                     F.datediff("_next_date", "episode_start").cast("bigint").alias("days_to_resolve"))
+    ep = _episodes(history).where(F.col("ended_by") == "resolved")
+    return ep.select("product_name", "episode_start", F.col("next_date").alias("resolved_on"),
+                     F.datediff("next_date", "episode_start").cast("bigint").alias("days_to_resolve"))
 
 
 def product_presence_summary(history: DataFrame) -> DataFrame:

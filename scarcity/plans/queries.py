@@ -92,7 +92,7 @@ def relapse_products(spark, folder):
 
 
 def shortage_episodes(spark, folder):
-    return hi.shortage_episodes(_h(spark, folder)).drop("_next_date")
+    return hi.shortage_episodes(_h(spark, folder))
 
 
 def time_to_resolution(spark, folder):
