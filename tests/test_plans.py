@@ -70,3 +70,15 @@ def test_selected_dates_prune_partitions(spark, small, tmp_path):
     text = plan(al.detect_alerts_on_dates(history, dates))
     # The target date and its previous stored date, and nothing else, are read.
     assert re.search(r"PartitionFilters: \[date_scraped#\d+ IN \(2025-02-28,2025-03-01\)", text)
+
+
+def test_latest_date_filter_prunes_partitions(spark, small, tmp_path):
+    path = os.path.join(str(tmp_path), "history_latest")
+    tables.history(spark, small).write.partitionBy("date_scraped").parquet(path)
+    df = sn.latest_snapshot(spark.read.parquet(path))
+    df.collect()
+    text = plan(df)
+    # The latest date is a scalar subquery applied as a partition filter at run time, and
+    # finding it reads partition values only.
+    assert re.search(r"PartitionFilters: \[isnotnull\(date_scraped#\d+\), \(date_scraped#\d+ = Subquery", text)
+    assert "ReadSchema: struct<>" in text
