@@ -16,7 +16,7 @@ affected date partitions in place with dynamic partition overwrite.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -45,6 +45,14 @@ CSV_OPTIONS = {
 }
 
 
+# Id ranges handed out per table; reserved before the rows are written.
+ID_RANGES = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("first_id", T.LongType()),
+    T.StructField("last_id", T.LongType()),
+    T.StructField("reserved_at", T.TimestampType()),
+])
+
 QUARANTINE = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -58,16 +66,20 @@ def _required(c: str) -> Column:
     return F.when(F.col(c).isNull(), F.raise_error(F.lit(f"{c} is required"))).otherwise(F.col(c))
 
 
-def with_sequential_ids(df: DataFrame, order: Sequence[str], start: int, id_col: str = "id") -> DataFrame:
+def with_sequential_ids(df: DataFrame, order: Sequence[str], start: int | Callable[[int], int],
+                        id_col: str = "id") -> DataFrame:
     """Number rows ``start, start + 1, ...`` in ``order``, distributed.
 
     Rows are range-partitioned and sorted on ``order``; each partition's size is counted,
     and a running sum over the (few) partition sizes gives every partition its offset. No
     window ever spans the data, and the same rows always get the same ids. The tagged rows
-    are materialised in the checkpoint folder, so the ids are fixed once computed."""
+    are materialised in the checkpoint folder, so the ids are fixed once computed.
+    ``start`` may be a function of the row count, called once, to reserve the range."""
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = cut_lineage(ranged.withColumn("_part", F.spark_partition_id())
                                .withColumn("_pos", F.monotonically_increasing_id()))
+    if callable(start):
+        start = start(tagged.count())
     sizes = tagged.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_pos").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -77,7 +89,8 @@ def with_sequential_ids(df: DataFrame, order: Sequence[str], start: int, id_col:
     return numbered.withColumn(id_col, ids.cast("bigint")).drop("_part", "_pos", "_offset", "_first")
 
 
-def fill_row_defaults(batch: DataFrame, start: int = 1, loaded_at: dt.datetime | None = None) -> DataFrame:
+def fill_row_defaults(batch: DataFrame, start: int | Callable[[int], int] = 1,
+                      loaded_at: dt.datetime | None = None) -> DataFrame:
     """History rows from snapshot rows: a sequential ``id`` from ``start`` in
     ``(date_scraped, product_name)`` order and ``created_at`` = load time. A row missing
     ``product_name`` or ``date_scraped`` fails the job instead of being dropped."""
@@ -114,6 +127,10 @@ class ShortageStore:
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def ids_path(self) -> str:
+        return f"{self.root}/id_ranges"
+
     # -- tables -----------------------------------------------------------------------
     def create_tables(self) -> None:
         """Create the history and alert log folders if they do not exist yet, so that
@@ -165,9 +182,24 @@ class ShortageStore:
     def alerts(self) -> DataFrame:
         return self._layered(self.base_alerts, self.alerts_path, schemas.ALERTS)
 
-    def _next_id(self, table: DataFrame) -> int:
-        top = table.agg(F.max("id")).first()[0]
-        return (top or 0) + 1
+    def _reserver(self, name: str, table: DataFrame) -> Callable[[int], int]:
+        """A function that reserves ``n`` fresh ids for ``name`` and returns the first.
+
+        The reservation is logged before any row is written, so a failed write leaves a
+        gap in the ids and never a repeat. The log holds one small row per append; only
+        the first reservation of a store scans the table's own ids."""
+        def reserve(n: int) -> int:
+            log = self._read(self.ids_path, ID_RANGES)
+            top = None
+            if log is not None:
+                top = log.where(F.col("table_name") == name).agg(F.max("last_id")).first()[0]
+            if top is None:
+                top = table.agg(F.max("id")).first()[0] or 0
+            if n > 0:
+                row = (name, top + 1, top + n, dt.datetime.now(dt.timezone.utc))
+                self.spark.createDataFrame([row], ID_RANGES).write.mode("append").parquet(self.ids_path)
+            return top + 1
+        return reserve
 
     # -- writes -----------------------------------------------------------------------
     def append_snapshots(self, batch: DataFrame) -> DataFrame:
@@ -178,7 +210,8 @@ class ShortageStore:
         history = self.history()
         rows = conform_columns(batch)
         new = rows.join(F.broadcast(stored_dates(history)), "date_scraped", "left_anti")
-        filled = fill_row_defaults(new.select(*SNAPSHOT_COLUMNS), start=self._next_id(history))
+        filled = fill_row_defaults(new.select(*SNAPSHOT_COLUMNS),
+                                   start=self._reserver(labels.HISTORY_TABLE, history))
         if filled.isEmpty():
             return self.spark.createDataFrame([], schemas.SNAPSHOT_CSV)
         (filled.select(*schemas.HISTORY.fieldNames())
@@ -203,7 +236,7 @@ class ShortageStore:
         logged = log.where(F.col("triggered_at").isin(date_list(candidates, "triggered_at")))
         fresh = candidates.join(logged.select(*ALERT_KEY), list(ALERT_KEY), "left_anti")
         numbered = with_sequential_ids(fresh, ("triggered_at", "alert_type", "product_name"),
-                                       self._next_id(log))
+                                       self._reserver(labels.ALERT_TABLE, log))
         if numbered.isEmpty():
             return self.spark.createDataFrame([], schemas.ALERT_ROWS)
         (numbered.select(*schemas.ALERTS.fieldNames())

@@ -100,3 +100,18 @@ def test_empty_store_tables_and_sql(spark):
                                         ("Bravo", "Resolved Shortage", D(2025, 1, 1), "u")]))
     out = store.sql("SELECT product_name FROM medical_products WHERE status = :s", s="Resolved Shortage")
     assert [r.product_name for r in out.collect()] == ["Bravo"]
+
+
+def test_ids_are_reserved_before_writing(spark, small):
+    store = ShortageStore(spark, run_dir(spark, "test-ids"), base_history=f"{small}/medical_products.parquet")
+    top = store.history().agg(F.max("id")).first()[0]
+    latest = store.history().agg(F.max("date_scraped")).first()[0]
+    day = lambda k: latest + dt.timedelta(days=k)
+    store.append_snapshots(snap(spark, [("A", "Currently in Shortage", day(1), "u"), ("B", "Currently in Shortage", day(1), "u")]))
+    # A reservation whose rows never land (a failed write) leaves a gap, not a repeat.
+    store._reserver("medical_products", store.history())(5)
+    store.append_snapshots(snap(spark, [("C", "Currently in Shortage", day(2), "u")]))
+    added = sorted(r.id for r in store.history().where(F.col("date_scraped") > latest).collect())
+    assert added == [top + 1, top + 2, top + 8]
+    ranges = spark.read.parquet(store.ids_path).orderBy("first_id").collect()
+    assert [(r.first_id, r.last_id) for r in ranges] == [(top + 1, top + 2), (top + 3, top + 7), (top + 8, top + 8)]
