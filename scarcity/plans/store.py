@@ -218,12 +218,19 @@ class ShortageStore:
                .write.mode("append").partitionBy("date_scraped").parquet(self.history_path))
         return filled.select(*SNAPSHOT_COLUMNS)
 
-    def reload_dates(self, rows: DataFrame) -> None:
-        """Rewrite the date partitions present in ``rows`` (already filled history rows),
-        replacing whatever a failed load left there and nothing else."""
-        (rows.select(*schemas.HISTORY.fieldNames()).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("date_scraped").parquet(self.history_path))
+    def reload_dates(self, batch: DataFrame) -> DataFrame:
+        """Load the batch's dates again, replacing whatever the store holds for them (for
+        example a date a failed load left half written) and nothing else: the rows get
+        fresh ids and load time, and dynamic partition overwrite swaps in exactly those
+        date partitions. Returns the loaded rows."""
+        filled = fill_row_defaults(conform_columns(batch).select(*SNAPSHOT_COLUMNS),
+                                   start=self._reserver(labels.HISTORY_TABLE, self.history()))
+        if filled.isEmpty():
+            return self.spark.createDataFrame([], schemas.SNAPSHOT_CSV)
+        (filled.select(*schemas.HISTORY.fieldNames()).write.mode("overwrite")
+               .option("partitionOverwriteMode", "dynamic")
+               .partitionBy("date_scraped").parquet(self.history_path))
+        return filled.select(*SNAPSHOT_COLUMNS)
 
     def append_alerts(self, alerts: DataFrame) -> DataFrame:
         """Append alerts whose key the log does not hold yet, each once, with fresh ids.

@@ -115,3 +115,18 @@ def test_ids_are_reserved_before_writing(spark, small):
     assert added == [top + 1, top + 2, top + 8]
     ranges = spark.read.parquet(store.ids_path).orderBy("first_id").collect()
     assert [(r.first_id, r.last_id) for r in ranges] == [(top + 1, top + 2), (top + 3, top + 7), (top + 8, top + 8)]
+
+
+def test_half_loaded_date_is_reloaded(spark):
+    store = ShortageStore(spark, run_dir(spark, "test-reload"))
+    day1 = snap(spark, [(f"P{i}", "Currently in Shortage", D(2025, 2, 1), "u") for i in range(4)])
+    day2 = snap(spark, [(f"P{i}", "Resolved Shortage", D(2025, 2, 2), "u") for i in range(4)])
+    store.append_snapshots(day1)
+    # Simulate a load of day 2 that stopped halfway: only two of its rows were written.
+    store.append_snapshots(day2.where(F.col("product_name").isin("P0", "P1")))
+    assert store.append_snapshots(day2).count() == 0
+    assert store.reload_dates(day2).count() == 4
+    history = store.history()
+    assert history.where(F.col("date_scraped") == D(2025, 2, 2)).count() == 4
+    assert history.where(F.col("date_scraped") == D(2025, 2, 1)).count() == 4
+    assert history.select("id").distinct().count() == 8
