@@ -57,7 +57,8 @@ def run_daily_ingest_on(store: ShortageStore, pages: DataFrame,
     return spark.createDataFrame([summary], RUN_SUMMARY)
 
 
-def backfill_archive_on(store: ShortageStore, archive: DataFrame) -> DataFrame:
+def backfill_archive_on(store: ShortageStore, archive: DataFrame,
+                        reload: list[dt.date] | None = None) -> DataFrame:
     """Load the CSV archive into the history.
 
     Per feed and file date only the latest delivery counts (exact repeats once); lines
@@ -71,6 +72,9 @@ def backfill_archive_on(store: ShortageStore, archive: DataFrame) -> DataFrame:
                                 .select("file_name", "line_no", "ingested_at", "reason", "file_date"))
     snapshot = cut_lineage(snapshot_rows_from_lines(lines.where(F.col("reason").isNull())))
     inserted = store.append_snapshots(snapshot)
+    if reload:
+        again = store.reload_dates(snapshot.where(F.col("date_scraped").isin(reload)))
+        inserted = inserted.unionByName(again)
     per_file = lines.groupBy(F.col("file_date").alias("date_scraped")).agg(
         F.count("*").alias("lines"), F.count_if(F.col("reason").isNotNull()).alias("quarantined"))
     kept = snapshot.groupBy("date_scraped").agg(F.count("*").alias("snapshot_rows"))

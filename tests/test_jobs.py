@@ -57,3 +57,14 @@ def test_validate_writes_quarantine(spark, small):
     out = jobs.validate_archive_rows(spark, small)
     assert set(r.reason for r in out.collect()) <= {"bad_date", "date_mismatch", "blank_name"}
     assert out.count() > 0
+
+
+def test_backfill_reloads_named_dates(spark, small):
+    store = jobs.store_over(spark, small, "test-backfill-reload")
+    archive = tables.archive_lines(spark, small)
+    first = {r.date_scraped: r for r in jobs.backfill_archive_on(store, archive).collect()}
+    day = next(d for d, r in sorted(first.items()) if r.inserted_rows > 0)
+    again = {r.date_scraped: r for r in jobs.backfill_archive_on(store, archive, reload=[day]).collect()}
+    assert again[day].inserted_rows == first[day].snapshot_rows
+    assert sum(r.inserted_rows for d, r in again.items() if d != day) == 0
+    assert store.history().where(F.col("date_scraped") == day).count() == first[day].snapshot_rows
