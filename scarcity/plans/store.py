@@ -222,7 +222,8 @@ class ShortageStore:
         """Load the batch's dates again, replacing whatever the store holds for them (for
         example a date a failed load left half written) and nothing else: the rows get
         fresh ids and load time, and dynamic partition overwrite swaps in exactly those
-        date partitions. Returns the loaded rows."""
+        date partitions. Only the store's own partitions are replaced; rows a read-only
+        base table holds for those dates stay. Returns the loaded rows."""
         filled = fill_row_defaults(conform_columns(batch).select(*SNAPSHOT_COLUMNS),
                                    start=self._reserver(labels.HISTORY_TABLE, self.history()))
         if filled.isEmpty():
