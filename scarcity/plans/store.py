@@ -187,8 +187,10 @@ class ShortageStore:
 
         The reservation is logged before any row is written, so a failed write leaves a
         gap in the ids and never a repeat. The log holds one small row per append; only
-        the first reservation of a store scans the table's own ids."""
+        the first reservation of a store scans the table's own ids. The reserved count is
+        kept on the function as ``count``."""
         def reserve(n: int) -> int:
+            reserve.count = n
             log = self._read(self.ids_path, ID_RANGES)
             top = None
             if log is not None:
@@ -199,6 +201,7 @@ class ShortageStore:
                 row = (name, top + 1, top + n, dt.datetime.now(dt.timezone.utc))
                 self.spark.createDataFrame([row], ID_RANGES).write.mode("append").parquet(self.ids_path)
             return top + 1
+        reserve.count = None
         return reserve
 
     # -- writes -----------------------------------------------------------------------
@@ -210,9 +213,9 @@ class ShortageStore:
         history = self.history()
         rows = conform_columns(batch)
         new = rows.join(F.broadcast(stored_dates(history)), "date_scraped", "left_anti")
-        filled = fill_row_defaults(new.select(*SNAPSHOT_COLUMNS),
-                                   start=self._reserver(labels.HISTORY_TABLE, history))
-        if filled.isEmpty():
+        reserve = self._reserver(labels.HISTORY_TABLE, history)
+        filled = fill_row_defaults(new.select(*SNAPSHOT_COLUMNS), start=reserve)
+        if reserve.count == 0:
             return self.spark.createDataFrame([], schemas.SNAPSHOT_CSV)
         (filled.select(*schemas.HISTORY.fieldNames())
                .write.mode("append").partitionBy("date_scraped").parquet(self.history_path))
@@ -224,9 +227,9 @@ class ShortageStore:
         fresh ids and load time, and dynamic partition overwrite swaps in exactly those
         date partitions. Only the store's own partitions are replaced; rows a read-only
         base table holds for those dates stay. Returns the loaded rows."""
-        filled = fill_row_defaults(conform_columns(batch).select(*SNAPSHOT_COLUMNS),
-                                   start=self._reserver(labels.HISTORY_TABLE, self.history()))
-        if filled.isEmpty():
+        reserve = self._reserver(labels.HISTORY_TABLE, self.history())
+        filled = fill_row_defaults(conform_columns(batch).select(*SNAPSHOT_COLUMNS), start=reserve)
+        if reserve.count == 0:
             return self.spark.createDataFrame([], schemas.SNAPSHOT_CSV)
         (filled.select(*schemas.HISTORY.fieldNames()).write.mode("overwrite")
                .option("partitionOverwriteMode", "dynamic")
@@ -243,9 +246,9 @@ class ShortageStore:
         # Only the log's partitions of the candidates' dates can hold their keys.
         logged = log.where(F.col("triggered_at").isin(date_list(candidates, "triggered_at")))
         fresh = candidates.join(logged.select(*ALERT_KEY), list(ALERT_KEY), "left_anti")
-        numbered = with_sequential_ids(fresh, ("triggered_at", "alert_type", "product_name"),
-                                       self._reserver(labels.ALERT_TABLE, log))
-        if numbered.isEmpty():
+        reserve = self._reserver(labels.ALERT_TABLE, log)
+        numbered = with_sequential_ids(fresh, ("triggered_at", "alert_type", "product_name"), reserve)
+        if reserve.count == 0:
             return self.spark.createDataFrame([], schemas.ALERT_ROWS)
         (numbered.select(*schemas.ALERTS.fieldNames())
                  .write.mode("append").partitionBy("triggered_at").parquet(self.alerts_path))
