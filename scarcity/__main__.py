@@ -4,6 +4,7 @@
     python -m scarcity backfill   --tables DIR --store DIR [--reload YYYY-MM-DD ...]
     python -m scarcity alerts     --tables DIR --store DIR [--as-of YYYY-MM-DD]
     python -m scarcity query NAME --tables DIR --out DIR [--format parquet|csv]
+    python -m scarcity sql STATEMENT  --tables DIR [--store DIR]
 
 ``--tables`` is a folder holding ``medical_products.parquet``, ``alert_log.parquet``,
 ``archive_rows.parquet`` and ``listing_pages.parquet``. ``--store`` is where the history,
@@ -39,7 +40,8 @@ def _named_queries() -> dict:
     named = {n: f for n, f in vars(queries).items()
              if callable(f) and not n.startswith("_") and getattr(f, "__module__", "") == queries.__name__}
     for n in ("run_daily_ingest", "backfill_archive", "daily_alert_run", "append_alerts", "append_snapshots",
-              "write_snapshot_csv", "fill_row_defaults", "read_snapshot_csv", "validate_archive_rows"):
+              "write_snapshot_csv", "fill_row_defaults", "read_snapshot_csv", "validate_archive_rows",
+              "catch_up_history", "csv_files_to_archive"):
         named[n] = getattr(jobs, n)
     return named
 
@@ -61,6 +63,10 @@ def main(argv: list[str] | None = None) -> int:
     query.add_argument("--tables", required=True)
     query.add_argument("--out", required=True)
     query.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    statement = sub.add_parser("sql", help="run a statement over medical_products and alert_log")
+    statement.add_argument("statement")
+    statement.add_argument("--tables", required=True)
+    statement.add_argument("--store", help="a store of earlier runs to read as well")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -70,6 +76,9 @@ def main(argv: list[str] | None = None) -> int:
         result = jobs.backfill_archive_on(_store(spark, args), tables.archive_lines(spark, args.tables), args.reload)
     elif args.command == "alerts":
         result = jobs.daily_alert_run_on(_store(spark, args), args.as_of)
+    elif args.command == "sql":
+        result = (_store(spark, args).sql(args.statement) if args.store
+                  else jobs.sql_query(spark, args.tables, args.statement))
     else:
         frame = _named_queries()[args.name](spark, args.tables)
         writer = frame.write.mode("overwrite")

@@ -9,6 +9,7 @@ from scarcity.functions.text import (
     iso_date,
     parse_iso_date,
     relabel_status,
+    remove_ws,
     status_class,
     strip_ws,
     title_case,
@@ -23,6 +24,7 @@ __all__ = [
     "iso_date",
     "parse_iso_date",
     "relabel_status",
+    "remove_ws",
     "status_class",
     "strip_ws",
     "title_case",

@@ -39,6 +39,11 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
 
 
+def remove_ws(c: Column | str) -> Column:
+    """Remove all Unicode white space, inner white space included."""
+    return F.regexp_replace(_col(c), _WS, "")
+
+
 def title_case(c: Column | str) -> Column:
     """Python's ``str.title()``: in each run of cased letters the first letter takes its
     title-case mapping and the rest their lower-case mappings; everything else is kept.

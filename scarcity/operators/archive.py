@@ -42,19 +42,18 @@ def latest_delivery_lines(archive: DataFrame) -> DataFrame:
     with the greatest ``ingested_at`` wins, ties to the smaller file name. Deliveries are
     one row per file, so the semi-join back to the lines is small on one side; adaptive
     execution broadcasts it when its measured size allows."""
-    lines = with_file_identity(distinct_lines(archive))
-    deliveries = lines.select("file_name", "ingested_at", "feed_id", "file_date").distinct()
+    deliveries = with_file_identity(archive.select("file_name", "ingested_at").distinct())
     w = Window.partitionBy("feed_id", "file_date").orderBy(F.desc("ingested_at"), "file_name")
     chosen = (deliveries.withColumn("_rank", F.row_number().over(w))
                         .where(F.col("_rank") == 1).select("file_name", "ingested_at"))
-    return lines.join(chosen, ["file_name", "ingested_at"], "left_semi")
+    return with_file_identity(distinct_lines(archive.join(chosen, ["file_name", "ingested_at"], "left_semi")))
 
 
 def snapshot_rows_from_lines(lines: DataFrame) -> DataFrame:
     """Cleaned snapshot rows from valid archive lines, one per cleaned name and date, the
-    first by ``(source, line_no)`` winning; a missing source sorts after any known one."""
+    first by ``(source, line_no, file_name)`` winning; a missing source sorts after any known one."""
     valid = clean_values(typed_archive_lines(lines))
-    return keep_first(valid, KEY, (F.col("source").asc_nulls_last(), F.col("line_no")))
+    return keep_first(valid, KEY, (F.col("source").asc_nulls_last(), F.col("line_no"), F.col("file_name")))
 
 
 def archive_snapshot_rows(archive: DataFrame) -> DataFrame:
@@ -218,10 +217,10 @@ checked AS (
   FROM latest),
 snap AS (
   SELECT {S.clean_name('product_name')} AS product_name, {S.clean_status('status')} AS status,
-         {S.parse_date('date_scraped')} AS date_scraped, source, line_no
+         {S.parse_date('date_scraped')} AS date_scraped, source, line_no, file_name
   FROM checked WHERE reason IS NULL
   QUALIFY row_number() OVER (PARTITION BY {S.clean_name('product_name')}, {S.parse_date('date_scraped')}
-                             ORDER BY source ASC NULLS LAST, line_no) = 1)"""
+                             ORDER BY source ASC NULLS LAST, line_no, file_name) = 1)"""
 
 BACKFILL_ARCHIVE_SQL = f"""
 WITH {_ARCHIVE_SNAPSHOT},

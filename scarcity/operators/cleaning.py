@@ -71,8 +71,12 @@ def typed_archive_lines(archive: DataFrame) -> DataFrame:
 def clean_snapshot(archive: DataFrame) -> DataFrame:
     """Snapshot rows from archive lines: one per cleaned name and date, the line first by
     ``(ingested_at, file_name, line_no)`` winning whatever its status."""
-    rows = typed_archive_lines(archive)
-    return clean_rows(rows, ARCHIVE_ORDER).select(
+    return clean_typed_lines(typed_archive_lines(archive))
+
+
+def clean_typed_lines(lines: DataFrame) -> DataFrame:
+    """As :func:`clean_snapshot`, from lines whose date is parsed already."""
+    return clean_rows(lines, ARCHIVE_ORDER).select(
         "product_name", "status", "date_scraped", "source", "file_name", "line_no")
 
 
@@ -149,10 +153,6 @@ def clean_valid_lines(archive: DataFrame) -> DataFrame:
     return clean_values(valid_archive_lines(archive))
 
 
-def strip_status(df: DataFrame, column: str = "status") -> DataFrame:
-    return df.withColumn(column, strip_ws(column))
-
-
 # -- the same results stated in DuckDB SQL over the tables, for checking ------------------
 _CLEANED_LINES = f"""
 SELECT {S.clean_name('product_name')} AS product_name, {S.clean_status('status')} AS status,

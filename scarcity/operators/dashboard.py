@@ -26,12 +26,11 @@ def _stripped():
 def kpi_summary(history: DataFrame, alerts: DataFrame) -> DataFrame:
     """One row: ACTIVE and RESOLVED rows on the latest date (stripped status), all history
     rows, all stored alerts."""
-    on_latest = F.col(DATE) == latest_date(history)
-    return history.agg(
-        F.count_if(on_latest & (_stripped() == labels.ACTIVE)).alias("active_latest"),
-        F.count_if(on_latest & (_stripped() == labels.RESOLVED)).alias("resolved_latest"),
-        F.count("*").alias("history_rows"),
-    ).withColumn("alert_rows", alerts.agg(F.count("*")).scalar())
+    return latest_snapshot(history).agg(
+        F.count_if(_stripped() == labels.ACTIVE).alias("active_latest"),
+        F.count_if(_stripped() == labels.RESOLVED).alias("resolved_latest"),
+    ).withColumns({"history_rows": history.agg(F.count("*")).scalar(),
+                   "alert_rows": alerts.agg(F.count("*")).scalar()})
 
 
 def distinct_statuses(history: DataFrame) -> DataFrame:

@@ -222,6 +222,15 @@ def time_to_resolution(history: DataFrame) -> DataFrame:
                      F.datediff("next_date", "episode_start").cast("bigint").alias("days_to_resolve"))
 
 
+def resolution_times(history: DataFrame) -> DataFrame:
+    """Every shortage episode's ``days`` to its resolution, or as far as it was seen if it is not
+    known to be ``resolved``."""
+    resolved = F.col("ended_by") == "resolved"
+    end = F.when(resolved, F.col("next_date")).otherwise(F.col("episode_end"))
+    return _episodes(history).select(F.datediff(end, "episode_start").cast("bigint").alias("days"),
+                                     resolved.alias("resolved"))
+
+
 def product_presence_summary(history: DataFrame) -> DataFrame:
     """Per product: first and last listed date, listed, ACTIVE and RESOLVED day counts, and
     the least non-null status on the last listed date."""

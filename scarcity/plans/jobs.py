@@ -18,9 +18,11 @@ from scarcity.operators.archive import latest_delivery_lines, snapshot_rows_from
 from scarcity.operators.cleaning import quarantine_reason, typed_archive_lines
 from scarcity.operators.cleaning import validate_archive_rows as _validate
 from scarcity.operators.feeds import pages_to_snapshots as _pages_to_snapshots
+from scarcity.operators.snapshots import stored_dates
 from scarcity.plans.store import ShortageStore, fill_row_defaults as _fill_row_defaults
 from scarcity.session import cut_lineage, run_dir
 from scarcity.sources import tables
+from scarcity.sources.archive_csv import parsed_csv_files
 
 RUN_SUMMARY = T.StructType([
     T.StructField("run_date", T.DateType()),
@@ -32,6 +34,11 @@ RUN_SUMMARY = T.StructType([
 ])
 
 
+ROWS_PER_MONTH = """
+SELECT date_trunc('MONTH', date_scraped) AS month, status, count(*) AS listings
+FROM medical_products GROUP BY ALL ORDER BY month, status"""
+
+
 def run_daily_ingest_on(store: ShortageStore, pages: DataFrame,
                         run_date: dt.date | None = None) -> DataFrame:
     """One daily run over the pages fetched on ``run_date`` (default: the latest fetch
@@ -64,17 +71,18 @@ def backfill_archive_on(store: ShortageStore, archive: DataFrame,
     Per feed and file date only the latest delivery counts (exact repeats once); lines
     with a bad or mismatched date or a blank name are quarantined with their reason; the
     rest are cleaned and de-duplicated, the first by ``(source, line_no)`` winning, and
-    inserted for dates the history does not hold. Returns per file date the lines, the
+    inserted for dates the history does not hold. Dates in ``reload`` are replaced whether or not
+    the history holds them. Returns per file date the lines, the
     quarantined lines, the snapshot rows and the inserted rows. A rerun inserts nothing."""
     lines = latest_delivery_lines(archive)
     lines = cut_lineage(lines.withColumn("reason", quarantine_reason(lines)))
     store.write_quarantine(lines.where(F.col("reason").isNotNull())
                                 .select("file_name", "line_no", "ingested_at", "reason", "file_date"))
     snapshot = cut_lineage(snapshot_rows_from_lines(lines.where(F.col("reason").isNull())))
-    inserted = store.append_snapshots(snapshot)
+    again = F.col("date_scraped").isin(reload or [])
+    inserted = store.append_snapshots(snapshot.where(~again))
     if reload:
-        again = store.reload_dates(snapshot.where(F.col("date_scraped").isin(reload)))
-        inserted = inserted.unionByName(again)
+        inserted = inserted.unionByName(store.reload_dates(snapshot.where(again)))
     per_file = lines.groupBy(F.col("file_date").alias("date_scraped")).agg(
         F.count("*").alias("lines"), F.count_if(F.col("reason").isNotNull()).alias("quarantined"))
     kept = snapshot.groupBy("date_scraped").agg(F.count("*").alias("snapshot_rows"))
@@ -86,6 +94,13 @@ def backfill_archive_on(store: ShortageStore, archive: DataFrame,
                             F.coalesce("inserted_rows", F.lit(0)).alias("inserted_rows")))
 
 
+def pages_of_new_dates(store: ShortageStore, pages: DataFrame) -> DataFrame:
+    """Pages whose date the history lacks; the others need not be parsed, since a row's date is its
+    page's fetch date. Stored dates are at most one per day, so they are broadcast."""
+    held = stored_dates(store.history()).withColumnRenamed("date_scraped", "fetched_on")
+    return pages.join(F.broadcast(held), "fetched_on", "left_anti")
+
+
 def daily_alert_run_on(store: ShortageStore, as_of: dt.date | None = None) -> DataFrame:
     """Raise one date's alerts (default: the latest stored date) against the previous
     stored date and append those not yet logged; returns the appended alerts."""
@@ -102,6 +117,43 @@ def append_alerts_on(store: ShortageStore) -> DataFrame:
     return store.append_alerts(detect_alerts_all_dates(store.history()))
 
 
+def catch_up_history_on(store: ShortageStore, archive: DataFrame, pages: DataFrame) -> DataFrame:
+    """Complete the history: dates it lacks come from the CSV archive, else from fetched pages; then
+    every alert that the log lacks is stored. Returns per date where its rows came from, how many
+    there are, the products in shortage and resolved, and the alerts stored. A second run adds nothing."""
+    held = cut_lineage(stored_dates(store.history()))
+    backfill_archive_on(store, archive)
+    filled = cut_lineage(stored_dates(store.history()))
+    store.append_snapshots(_pages_to_snapshots(pages_of_new_dates(store, pages)))
+    alerts = store.append_alerts(detect_alerts_all_dates(store.history()))
+
+    def products(status: str):
+        return F.countDistinct(F.when(F.col("status") == status, F.col("product_name")))
+
+    per_date = store.history().groupBy("date_scraped").agg(
+        F.count("*").alias("rows"), products(labels.ACTIVE).alias("active_products"),
+        products(labels.RESOLVED).alias("resolved_products"))
+    origin = (F.when(F.col("was_held"), "history").when(F.col("was_filled"), "archive").otherwise("pages"))
+    # Everything joined here has one row per date.
+    return (per_date.join(held.withColumn("was_held", F.lit(True)), "date_scraped", "left")
+            .join(filled.withColumn("was_filled", F.lit(True)), "date_scraped", "left")
+            .join(alerts.groupBy(F.col("triggered_at").alias("date_scraped")).agg(F.count("*").alias("stored")),
+                  "date_scraped", "left")
+            .select("date_scraped", origin.alias("origin"), "rows", "active_products", "resolved_products",
+                    F.coalesce("stored", F.lit(0)).alias("alerts_stored")))
+
+
+def csv_files_to_archive_on(store: ShortageStore, files: DataFrame) -> DataFrame:
+    """Write received CSV files as archive lines, which validation, backfill and the archive stream
+    read, and their broken records with a reason beside them. Returns the lines with their file_id."""
+    parsed = cut_lineage(parsed_csv_files(files))
+    (parsed.where("reason IS NOT NULL").select("file_id", "file_name", "line_no", "reason", "ingested_at")
+     .write.mode("append").parquet(f"{store.root}/broken_records"))
+    lines = parsed.where("reason IS NULL").drop("reason")
+    lines.write.mode("append").parquet(f"{store.root}/archive_lines")
+    return lines
+
+
 # -- runs over a folder of tables ----------------------------------------------------------
 def store_over(spark: SparkSession, folder: str, label: str) -> ShortageStore:
     """A new store under the shared folder, layered over the folder's history and alerts."""
@@ -138,7 +190,7 @@ def append_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Load the snapshot rows extracted from the folder's pages into a new store over its
     history, skipping stored dates; returns the inserted rows."""
     store = store_over(spark, folder, "append-snapshots")
-    return store.append_snapshots(_pages_to_snapshots(tables.listing_pages(spark, folder)))
+    return store.append_snapshots(_pages_to_snapshots(pages_of_new_dates(store, tables.listing_pages(spark, folder))))
 
 
 def write_snapshot_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,3 +223,19 @@ def read_snapshot_csv(spark: SparkSession, folder: str) -> DataFrame:
     exactly as read, ``date_scraped`` parsed (null when not an ISO date)."""
     lines = typed_archive_lines(tables.archive_lines(spark, folder))
     return lines.select("file_name", "line_no", "product_name", "status", "date_scraped", "source")
+
+
+def catch_up_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete the folder's history from its archive and pages, in a new store layered over it."""
+    store = store_over(spark, folder, "catch-up")
+    return catch_up_history_on(store, tables.archive_lines(spark, folder), tables.listing_pages(spark, folder))
+
+
+def csv_files_to_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive lines of the folder's received CSV files, written to a new store."""
+    return csv_files_to_archive_on(ShortageStore(spark, run_dir(spark, "csv-files")), tables.csv_files(spark, folder))
+
+
+def sql_query(spark: SparkSession, folder: str, statement: str = ROWS_PER_MONTH) -> DataFrame:
+    """A user's own statement over the stored history and alert log."""
+    return store_over(spark, folder, "sql").sql(statement)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scarcity import schemas
 from scarcity.operators import alerts as al
 from scarcity.operators import archive as ar
+from scarcity.operators import audit as au
 from scarcity.operators import cleaning as cl
 from scarcity.operators import dashboard as db
 from scarcity.operators import feeds as fd
@@ -240,7 +241,9 @@ def conform_columns(spark, folder):
 
 
 def unloaded_rows(spark, folder):
-    return ar.unloaded_rows(cl.clean_snapshot(_archive(spark, folder)), _h(spark, folder))
+    # The date belongs to a row's key, so lines of stored dates can go before any cleaning.
+    history, lines = _h(spark, folder), cl.typed_archive_lines(_archive(spark, folder))
+    return cl.clean_typed_lines(ar.unloaded_rows(lines, history))
 
 
 def conflicting_duplicates(spark, folder):
@@ -282,3 +285,15 @@ def snapshot_preview(spark, folder):
 
 def feed_fetch_health(spark, folder):
     return fd.feed_fetch_health(_pages(spark, folder))
+
+
+def split_product_names(spark, folder):
+    return au.split_product_names(_h(spark, folder), _archive(spark, folder), _pages(spark, folder))
+
+
+def kept_pages_audit(spark, folder):
+    return au.kept_pages_audit(tables.kept_pages(spark, folder), _h(spark, folder))
+
+
+def shortage_survival(spark, folder):
+    return au.shortage_survival(_h(spark, folder))

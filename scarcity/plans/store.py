@@ -53,6 +53,8 @@ ID_RANGES = T.StructType([
     T.StructField("reserved_at", T.TimestampType()),
 ])
 
+RELOADED = T.StructType([T.StructField("date_scraped", T.DateType())])
+
 QUARANTINE = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -66,6 +68,12 @@ def _required(c: str) -> Column:
     return F.when(F.col(c).isNull(), F.raise_error(F.lit(f"{c} is required"))).otherwise(F.col(c))
 
 
+def by_partition(df: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of each value of ``column`` together before a write partitioned by it, so that
+    a date gets a file or a few, not one per task. Adaptive execution splits large dates."""
+    return df.hint("rebalance", column)
+
+
 def with_sequential_ids(df: DataFrame, order: Sequence[str], start: int | Callable[[int], int],
                         id_col: str = "id") -> DataFrame:
     """Number rows ``start, start + 1, ...`` in ``order``, distributed.
@@ -127,6 +135,10 @@ class ShortageStore:
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def reloaded_path(self) -> str:
+        return f"{self.root}/reloaded_dates"
+
     @property
     def ids_path(self) -> str:
         return f"{self.root}/id_ranges"
@@ -162,10 +174,8 @@ class ShortageStore:
                 return None
             raise
 
-    def _layered(self, base: str | None, own: str, schema) -> DataFrame:
-        parts = []
-        if base is not None:
-            parts.append(self.spark.read.parquet(base).select(*schema.fieldNames()))
+    def _layered(self, base: DataFrame | None, own: str, schema) -> DataFrame:
+        parts = [] if base is None else [base.select(*schema.fieldNames())]
         written = self._read(own, schema)
         if written is not None:
             parts.append(written.select(*schema.fieldNames()))
@@ -177,10 +187,22 @@ class ShortageStore:
         return out
 
     def history(self) -> DataFrame:
-        return self._layered(self.base_history, self.history_path, schemas.HISTORY)
+        """Base and own rows; of dates that were loaded again, only the store's own."""
+        return self._layered(self._base_history(), self.history_path, schemas.HISTORY)
+
+    def _base_history(self) -> DataFrame | None:
+        if self.base_history is None:
+            return None
+        base = self.spark.read.parquet(self.base_history)
+        again = self._read(self.reloaded_path, RELOADED)
+        if again is None:
+            return base
+        # At most one date per day of the calendar.
+        return base.join(F.broadcast(again.distinct()), "date_scraped", "left_anti")
 
     def alerts(self) -> DataFrame:
-        return self._layered(self.base_alerts, self.alerts_path, schemas.ALERTS)
+        base = None if self.base_alerts is None else self.spark.read.parquet(self.base_alerts)
+        return self._layered(base, self.alerts_path, schemas.ALERTS)
 
     def _reserver(self, name: str, table: DataFrame) -> Callable[[int], int]:
         """A function that reserves ``n`` fresh ids for ``name`` and returns the first.
@@ -212,28 +234,46 @@ class ShortageStore:
         and returns nothing. The stored dates are one row per day and are broadcast."""
         history = self.history()
         rows = conform_columns(batch)
-        new = rows.join(F.broadcast(stored_dates(history)), "date_scraped", "left_anti")
+        return self._insert(rows.join(F.broadcast(stored_dates(history)), "date_scraped", "left_anti"), history)
+
+    def complete_dates(self, batch: DataFrame) -> DataFrame:
+        """Insert the batch's products that the store does not hold for their date yet, so that a
+        date can arrive in several parts. Dates of the read-only base are complete and stay as they
+        are. Returns the inserted rows; a rerun inserts nothing."""
+        rows = self.open_dates(conform_columns(batch))
+        # The batch's dates, at most one per day, prune the history's partitions.
+        held = self.history().where(F.col("date_scraped").isin(date_list(rows)))
+        new = rows.join(held.select("product_name", "date_scraped"), ["product_name", "date_scraped"], "left_anti")
+        return self._insert(new, self.history())
+
+    def open_dates(self, rows: DataFrame) -> DataFrame:
+        """The rows whose date the read-only base does not hold."""
+        base = self._base_history()
+        return rows if base is None else rows.join(F.broadcast(stored_dates(base)), "date_scraped", "left_anti")
+
+    def _insert(self, new: DataFrame, history: DataFrame) -> DataFrame:
         reserve = self._reserver(labels.HISTORY_TABLE, history)
         filled = fill_row_defaults(new.select(*SNAPSHOT_COLUMNS), start=reserve)
         if reserve.count == 0:
             return self.spark.createDataFrame([], schemas.SNAPSHOT_CSV)
-        (filled.select(*schemas.HISTORY.fieldNames())
-               .write.mode("append").partitionBy("date_scraped").parquet(self.history_path))
+        (by_partition(filled.select(*schemas.HISTORY.fieldNames()), "date_scraped")
+         .write.mode("append").partitionBy("date_scraped").parquet(self.history_path))
         return filled.select(*SNAPSHOT_COLUMNS)
 
     def reload_dates(self, batch: DataFrame) -> DataFrame:
-        """Load the batch's dates again, replacing whatever the store holds for them (for
+        """Load the batch's dates again, replacing whatever the history holds for them (for
         example a date a failed load left half written) and nothing else: the rows get
         fresh ids and load time, and dynamic partition overwrite swaps in exactly those
-        date partitions. Only the store's own partitions are replaced; rows a read-only
-        base table holds for those dates stay. Returns the loaded rows."""
+        date partitions. The read-only base is not changed: its rows of these dates are
+        hidden from then on. Returns the loaded rows."""
         reserve = self._reserver(labels.HISTORY_TABLE, self.history())
         filled = fill_row_defaults(conform_columns(batch).select(*SNAPSHOT_COLUMNS), start=reserve)
         if reserve.count == 0:
             return self.spark.createDataFrame([], schemas.SNAPSHOT_CSV)
-        (filled.select(*schemas.HISTORY.fieldNames()).write.mode("overwrite")
-               .option("partitionOverwriteMode", "dynamic")
-               .partitionBy("date_scraped").parquet(self.history_path))
+        (by_partition(filled.select(*schemas.HISTORY.fieldNames()), "date_scraped").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("date_scraped").parquet(self.history_path))
+        if self.base_history is not None:
+            stored_dates(filled).coalesce(1).write.mode("append").parquet(self.reloaded_path)
         return filled.select(*SNAPSHOT_COLUMNS)
 
     def append_alerts(self, alerts: DataFrame) -> DataFrame:
@@ -250,14 +290,14 @@ class ShortageStore:
         numbered = with_sequential_ids(fresh, ("triggered_at", "alert_type", "product_name"), reserve)
         if reserve.count == 0:
             return self.spark.createDataFrame([], schemas.ALERT_ROWS)
-        (numbered.select(*schemas.ALERTS.fieldNames())
+        (by_partition(numbered.select(*schemas.ALERTS.fieldNames()), "triggered_at")
                  .write.mode("append").partitionBy("triggered_at").parquet(self.alerts_path))
         return numbered.select(*ALERT_COLUMNS)
 
     def write_quarantine(self, lines: DataFrame) -> None:
         """Store quarantined archive lines with their reason, one folder per file date;
         writing a date again replaces it."""
-        (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (by_partition(lines, "file_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("file_date").parquet(self.quarantine_path))
 
     def quarantine(self) -> DataFrame | None:
@@ -277,7 +317,7 @@ def write_snapshot_csv(snapshots: DataFrame, path: str) -> None:
     """Write ``(product_name, status, date_scraped, source)`` as CSV with a header under
     ``<path>/day=<yyyy-mm-dd>/``. The directory key is a copy of the date, so each file
     keeps all four columns; dynamic partition overwrite replaces only the dates written."""
-    (snapshots.select(*SNAPSHOT_COLUMNS).withColumn("day", F.col("date_scraped"))
+    (by_partition(snapshots.select(*SNAPSHOT_COLUMNS).withColumn("day", F.col("date_scraped")), "day")
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .options(**CSV_OPTIONS).partitionBy("day").csv(path))
 

@@ -40,14 +40,6 @@ LISTING_PAGES = T.StructType([
     T.StructField("html", T.StringType()),
 ])
 
-# Rows extracted from a listing page, before cleaning.
-RAW_LISTING_ROWS = T.StructType([
-    T.StructField("page_id", T.LongType()),
-    T.StructField("row_ord", T.LongType()),
-    T.StructField("product_name", T.StringType()),
-    T.StructField("status", T.StringType()),
-])
-
 # One line of the snapshot CSV archive, as written and read back.
 SNAPSHOT_CSV = T.StructType([
     T.StructField("product_name", T.StringType()),

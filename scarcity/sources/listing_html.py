@@ -7,7 +7,7 @@ The name is the second link's text and the status the second cell's text, each b
 its text pieces stripped of white space and joined with nothing, entities decoded.
 
 Spark has no HTML parser (``xpath`` rejects ordinary HTML), so each page is parsed with the
-standard library's ``html.parser`` inside ``mapInArrow``: pages are spread over tasks,
+standard library's ``html.parser`` inside ``mapInArrow``: pages are parsed where they are read,
 batches cross the JVM boundary as Arrow, and only the extracted rows come back. The
 parser stops as soon as the listing table is closed.
 """
@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scarcity.sources.tables import spread
 
 # Elements that never hold content, so their start tag also closes them.
 VOID_ELEMENTS = frozenset({
@@ -292,21 +291,13 @@ def _stats_batches(batches):
             names=kept + ["has_table", "rows_extracted"])
 
 
-def spread_pages(pages: DataFrame) -> DataFrame:
-    """Hash-distribute pages by ``page_id`` when they arrive in fewer partitions than the
-    cluster has cores. Parsing costs far more than moving the html once, and a small page
-    file may be a single row group read by one task; a large input already split into many
-    file partitions is parsed where it is read."""
-    return spread(pages, "page_id")
-
-
 def extracted_rows(pages: DataFrame) -> DataFrame:
     """Every data row of every page with the page's attributes:
     ``(page_id, fetched_on, url, fetched_at, row_ord, product_name, status)``.
 
     Pages with null html are filtered in the JVM; the page attributes travel in the same
     Arrow batch as the html, so no join or shuffle is needed to stamp the rows."""
-    source = spread_pages(pages.where(F.col("html").isNotNull()).select(*_PASSTHROUGH, "html"))
+    source = pages.where(F.col("html").isNotNull()).select(*_PASSTHROUGH, "html")
     out_schema = T.StructType(
         [source.schema[name] for name in _PASSTHROUGH]
         + [T.StructField("row_ord", T.LongType()), T.StructField("product_name", T.StringType()),
@@ -320,7 +311,7 @@ def page_stats(pages: DataFrame) -> DataFrame:
     kept = [f for f in pages.schema.fields if f.name != "html"]
     out_schema = T.StructType(kept + [T.StructField("has_table", T.BooleanType()),
                                       T.StructField("rows_extracted", T.LongType())])
-    source = spread_pages(pages.select(*[f.name for f in kept], "html"))
+    source = pages.select(*[f.name for f in kept], "html")
     return source.mapInArrow(_stats_batches, out_schema)
 
 

@@ -29,26 +29,19 @@ def alert_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, labels.ALERT_TABLE)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition an input that arrives in fewer partitions than the cluster has cores,
-    so that per-row work such as name cleaning runs on every core. A large input, already
-    split into many file partitions, is returned untouched and pays no shuffle; so is any
-    input when the session cannot report partition counts (a remote session)."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if partitions >= cores:
-        return df
-    return df.repartition(cores, *keys)
+def archive_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the daily CSV archive, one row per line of each delivered file."""
+    return read_table(spark, folder, labels.ARCHIVE_TABLE)
 
 
-def archive_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of the daily CSV archive, one row per line of each delivered file. Lines are
-    spread by ``(file_name, line_no)``, which also places repeated copies of a line
-    together."""
-    return spread(read_table(spark, folder, labels.ARCHIVE_TABLE), "file_name", "line_no")
+def csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily CSV files as received, one whole text per row."""
+    return read_table(spark, folder, "csv_files")
+
+
+def kept_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing pages kept from the runs behind the stored history."""
+    return read_table(spark, folder, "kept_pages")
 
 
 def listing_pages(spark: SparkSession, folder: str) -> DataFrame:

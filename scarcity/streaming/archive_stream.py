@@ -29,6 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from scarcity import labels, schemas
 from scarcity.operators.cleaning import ARCHIVE_ORDER, KEY, clean_valid_lines, keep_first
 from scarcity.operators.snapshots import date_list
+from scarcity.plans.store import by_partition
+from scarcity.sources.archive_csv import parsed_csv_files
 
 SNAPSHOT_COLUMNS = ("product_name", "status", "date_scraped", "source", "file_name", "line_no")
 
@@ -38,9 +40,14 @@ def clean_batch(lines: DataFrame) -> DataFrame:
     return keep_first(clean_valid_lines(lines), KEY, ARCHIVE_ORDER).select(*SNAPSHOT_COLUMNS)
 
 
+SNAPSHOTS = "product_name string, status string, date_scraped date, source string, file_name string, line_no bigint"
+COUNTS = "date_scraped date, active_products bigint, resolved_products bigint"
+
+
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
+    """What was written so far; a folder without rows is an empty table."""
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.schema(SNAPSHOTS).parquet(path)
         df.schema
         return df
     except AnalysisException as err:
@@ -58,8 +65,8 @@ def daily_counts(snapshots: DataFrame) -> DataFrame:
 
 class ArchiveStream:
     """A restartable stream from a landing folder of archive files to a snapshot sink and a
-    per-date counts table. ``file_format`` is the landed files' format; CSV files are read
-    with the archive's CSV dialect."""
+    per-date counts table. ``file_format`` is ``parquet`` for files of archive lines, or ``csv``
+    for the daily CSV files themselves, whose broken records are left out."""
 
     def __init__(self, spark: SparkSession, landing: str, sink: str, counts: str, checkpoint: str,
                  file_format: str = "parquet", max_files_per_trigger: int | None = None):
@@ -72,13 +79,16 @@ class ArchiveStream:
         self.max_files_per_trigger = max_files_per_trigger
 
     def _source(self) -> DataFrame:
-        reader = (self.spark.readStream.format(self.file_format).schema(schemas.ARCHIVE_LINES)
-                      .option("recursiveFileLookup", "true"))
-        if self.file_format == "csv":
-            reader = reader.options(header="true", escape='"', multiLine="true")
+        reader = self.spark.readStream.option("recursiveFileLookup", "true")
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
-        return reader.load(self.landing)
+        if self.file_format != "csv":
+            return reader.format(self.file_format).schema(schemas.ARCHIVE_LINES).load(self.landing)
+        files = reader.text(self.landing, wholetext=True).select(
+            F.lit(0).alias("file_id"), F.col("value").alias("content"),
+            F.url_decode(F.element_at(F.split("_metadata.file_path", "/"), -1)).alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("received_at"))
+        return parsed_csv_files(files).where("reason IS NULL").select(*schemas.ARCHIVE_LINES.fieldNames())
 
     def process_batch(self, lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
@@ -93,9 +103,9 @@ class ArchiveStream:
                 rows_new = rows.join(existing, list(KEY), "left_anti")
             else:
                 rows_new = rows
-            (rows_new.select(*SNAPSHOT_COLUMNS).write.mode("append")
+            (by_partition(rows_new.select(*SNAPSHOT_COLUMNS), "date_scraped").write.mode("append")
                      .partitionBy("date_scraped").parquet(self.sink))
-            touched = spark.read.parquet(self.sink).where(F.col("date_scraped").isin(dates))
+            touched = spark.read.schema(SNAPSHOTS).parquet(self.sink).where(F.col("date_scraped").isin(dates))
             (daily_counts(touched).write.mode("overwrite")
                                   .option("partitionOverwriteMode", "dynamic")
                                   .partitionBy("date_scraped").parquet(self.counts))
@@ -110,7 +120,7 @@ class ArchiveStream:
 
     def snapshots(self) -> DataFrame:
         """Everything written to the snapshot sink."""
-        return self.spark.read.parquet(self.sink).select(*SNAPSHOT_COLUMNS)
+        return self.spark.read.schema(SNAPSHOTS).parquet(self.sink).select(*SNAPSHOT_COLUMNS)
 
     def counts_table(self) -> DataFrame:
-        return self.spark.read.parquet(self.counts).select("date_scraped", "active_products", "resolved_products")
+        return self.spark.read.schema(COUNTS).parquet(self.counts).select("date_scraped", "active_products", "resolved_products")

@@ -2,16 +2,15 @@
 
 A file stream reads newly landed page files (Parquet with the listing-page columns). Each
 micro-batch is one or more runs: its pages are extracted and cleaned into snapshot rows,
-the rows of dates the history does not hold are appended, and alerts are raised for every
-date the micro-batch loaded, against each date's previous stored date, skipping alerts
-already logged. The store's tables are the state: replaying a micro-batch after a failure
-loads nothing twice (dates already stored are skipped) and stores no alert twice (keys
-already logged are skipped), so the checkpointed stream can be stopped and restarted at
-any point.
+and products that the history lacks for their date are appended, so that a date may arrive
+in any number of micro-batches. Alerts are then raised for every date that the micro-batch
+carried, against each date's previous stored date, skipping alerts already logged. The
+store's tables are the state: replaying a micro-batch after a failure loads nothing twice
+and stores just the alerts that are still missing, so the checkpointed stream can be
+stopped and restarted at any point.
 
-Like the batch run, a date is loaded once, from the first micro-batch that carries it, and
-compared with the dates stored before it; a date landing after later dates were loaded
-does not revise their alerts.
+Dates that the store's read-only base holds are complete and are left alone. A date landing
+after later dates were loaded does not revise their alerts.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scarcity import schemas
 from scarcity.operators.alerts import detect_alerts_on_dates
 from scarcity.operators.feeds import pages_to_snapshots
+from scarcity.operators.snapshots import stored_dates
 from scarcity.plans.store import ShortageStore
 from scarcity.session import cut_lineage
 
@@ -53,14 +53,15 @@ class PageIngestStream:
     def process_batch(self, pages: DataFrame, batch_id: int) -> None:
         snapshot = cut_lineage(pages_to_snapshots(pages))
         # Both appends return rows already materialised in the checkpoint folder.
-        loaded = self.store.append_snapshots(snapshot)
-        dates = loaded.select("date_scraped").distinct()
+        loaded = self.store.complete_dates(snapshot)
+        # Not the dates just loaded: a replay after a stop between the two appends loads none.
+        dates = stored_dates(self.store.open_dates(snapshot))
         stored = self.store.append_alerts(detect_alerts_on_dates(self.store.history(), dates))
-        per_date = (loaded.groupBy("date_scraped").agg(F.count("*").alias("loaded_rows"))
+        per_date = (dates.join(loaded.groupBy("date_scraped").agg(F.count("*").alias("loaded_rows")), "date_scraped", "left")
                           .join(stored.groupBy(F.col("triggered_at").alias("date_scraped"))
                                       .agg(F.count("*").alias("alerts_stored")), "date_scraped", "left")
                           .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "date_scraped",
-                                  "loaded_rows", F.coalesce("alerts_stored", F.lit(0)).alias("alerts_stored")))
+                                  F.coalesce("loaded_rows", F.lit(0)).alias("loaded_rows"), F.coalesce("alerts_stored", F.lit(0)).alias("alerts_stored")))
         # The log is partitioned by micro-batch, so a replayed batch replaces its own entry.
         (per_date.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("batch_id").parquet(self.runs_path))
