@@ -8,7 +8,6 @@ the current stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scarcity.llm import bpe, language_id, mixing, simhash
 from scarcity.llm.queries import language_model, tokenizer_path
@@ -23,9 +22,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents that are near copies of each other, the one with the smallest doc_id."""
-    copies = (simhash.near_duplicates(docs).where("doc_id <> component_id")
-              .select(F.col("doc_id").alias("_copy")))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    copies = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

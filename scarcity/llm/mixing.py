@@ -94,8 +94,9 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), ceiling: int
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as :func:`mix` takes it, with all its columns.
     Rows that share a doc_id are taken alike."""
-    taken = (mix(documents, **options).groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies"))
-             .where("_copies > 0").withColumnRenamed("doc_id", "_taken"))
-    copies = F.array_repeat(F.lit(1), F.col("_copies"))
-    return (documents.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken")))
-            .withColumn("_copy", F.explode(copies)).select(*[f"`{c}`" for c in documents.columns]))
+    taken = (mix(documents, **options).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
+             .where("copies > 0"))
+    each = F.explode(F.array_repeat(F.lit(1), taken["copies"]))
+    unused = "_" * (1 + max(map(len, documents.columns)))
+    return (documents.join(taken, documents["doc_id"].eqNullSafe(taken["doc_id"]))
+            .select(*[documents[f"`{c}`"] for c in documents.columns], each.alias(unused)).drop(unused))
