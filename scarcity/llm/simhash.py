@@ -78,11 +78,14 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -
 
 
 def _variants(distinct: DataFrame) -> DataFrame:
-    """Each fingerprint under its 64 halves with one bit left out: ``(bucket, bits)``."""
+    """Each fingerprint under its 64 halves with one bit left out: ``(bucket, bits)``. The rows grow
+    64-fold, so they are dealt to all tasks first: by size alone they would be joined into few."""
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bit = F.col("bit")
     half = F.expr("shiftrightunsigned(bits, (bit div 32) * 32) & 4294967295")
     left_out = half.bitwiseAND(F.expr("~shiftleft(1L, bit % 32)"))
-    return (distinct.select("bits", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit"))
+    return (distinct.select("bits").repartition(tasks)
+            .select("bits", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit"))
             .select(F.expr("shiftleft(cast(bit as bigint), 32)").bitwiseOR(left_out).alias("bucket"), "bits"))
 
 
