@@ -23,7 +23,6 @@ from scarcity.functions import (
     file_date_from_name,
     is_blank,
     parse_iso_date,
-    strip_ws,
 )
 
 KEY = ("product_name", "date_scraped")

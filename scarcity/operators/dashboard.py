@@ -17,7 +17,7 @@ from scarcity.functions import duckdb_sql as S
 from scarcity import labels, schemas
 from scarcity.functions import status_class as status_class_of
 from scarcity.functions import strip_ws
-from scarcity.operators.snapshots import DATE, latest_date, latest_snapshot
+from scarcity.operators.snapshots import DATE, latest_snapshot
 
 def _stripped():
     return strip_ws("status")
