@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scarcity.llm import metric_tree, spherical_caps
+from scarcity.llm import components, metric_tree, spherical_caps
 
 VECTORS = "vec_id long, embedding array<double>, id int, score string"
 
@@ -53,3 +53,11 @@ def test_near_duplicate_vectors(spark, rows, monkeypatch):
     assert all(out[i].component_id == min([i, *links[i]]) for i in range(360, 400))
     assert all(out[i].n_links == 0 and out[i].kept for i, v, *_ in rows if i not in fit)
     assert spherical_caps.near_duplicates(spark.createDataFrame([], VECTORS)).count() == 0
+
+
+def test_components_of_hubs_chains_and_loops(spark, monkeypatch):
+    monkeypatch.setattr(components, "HUB_SHARE", 10)
+    edges = [(500, i) for i in range(1000, 1200)] + [(i, i + 1) for i in range(30)] + [(77, 77), (1100, 600), (600, 601), (None, 3)]
+    out = components.connected_components(spark.createDataFrame(edges * 2, "a long, b long")).collect()
+    want = {(i, 500) for i in (600, 601, *range(1000, 1200))} | {(i, 0) for i in range(1, 31)}
+    assert len(out) == len(want) and {tuple(r) for r in out} == want
