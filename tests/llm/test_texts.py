@@ -136,7 +136,8 @@ def test_tokens_equal_the_library(spark, odd):
         assert codec.encode(text) == ids and codec.decode(ids) == library.decode(ids, skip_special_tokens=False)
     for leaf in (1, 2, 7, 100):
         assert codec.encode_unsplit(texts[-9], leaf) == library.encode(texts[-9], add_special_tokens=False).ids
-    assert all(row.decoded == (row.doc_id in (1, 2) and "" or row.decoded) for row in bpe.round_trip(odd, TOKENIZER).collect())
+    wanted = sorted((r.doc_id, r.text or "") for r in odd.collect())
+    assert sorted((r.doc_id, r.decoded) for r in bpe.round_trip(odd, TOKENIZER).collect()) == wanted
 
 
 def test_token_files_round_trip(spark, odd):

@@ -43,7 +43,7 @@ def test_blocks_of_a_page():
     html = ("<title>t</title><body>one <b>bold</b>\n &amp; <i>more<br>text</i><p>two<p>three<script>var a='<p>';</script>"
             "<ul><li>x<li>y</ul><style>p{}</style><select><option>no</select><div><div> </div>z")
     assert [t for _, t in PageTree(html).blocks] == ["one bold & more text", "two", "three", "x", "y", "z"]
-    assert PageTree(None).blocks == PageTree("<<!-- ").blocks[:0] == []
+    assert PageTree(None).blocks == PageTree("<p> </p><!-- a -->").blocks == []
 
 
 @pytest.fixture(scope="module")
