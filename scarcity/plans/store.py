@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -186,6 +187,15 @@ class ShortageStore:
             out = out.unionByName(p)
         return out
 
+    @cached_property
+    def _history_export(self) -> DataFrame:
+        """The base history; its files never change, so they are listed once."""
+        return self.spark.read.parquet(self.base_history)
+
+    @cached_property
+    def _alerts_export(self) -> DataFrame:
+        return self.spark.read.parquet(self.base_alerts)
+
     def history(self) -> DataFrame:
         """Base and own rows; of dates that were loaded again, only the store's own."""
         return self._layered(self._base_history(), self.history_path, schemas.HISTORY)
@@ -193,15 +203,14 @@ class ShortageStore:
     def _base_history(self) -> DataFrame | None:
         if self.base_history is None:
             return None
-        base = self.spark.read.parquet(self.base_history)
         again = self._read(self.reloaded_path, RELOADED)
         if again is None:
-            return base
+            return self._history_export
         # At most one date per day of the calendar.
-        return base.join(F.broadcast(again.distinct()), "date_scraped", "left_anti")
+        return self._history_export.join(F.broadcast(again.distinct()), "date_scraped", "left_anti")
 
     def alerts(self) -> DataFrame:
-        base = None if self.base_alerts is None else self.spark.read.parquet(self.base_alerts)
+        base = None if self.base_alerts is None else self._alerts_export
         return self._layered(base, self.alerts_path, schemas.ALERTS)
 
     def _reserver(self, name: str, table: DataFrame) -> Callable[[int], int]:
@@ -240,11 +249,11 @@ class ShortageStore:
         """Insert the batch's products that the store does not hold for their date yet, so that a
         date can arrive in several parts. Dates of the read-only base are complete and stay as they
         are. Returns the inserted rows; a rerun inserts nothing."""
-        rows = self.open_dates(conform_columns(batch))
+        rows, history = self.open_dates(conform_columns(batch)), self.history()
         # The batch's dates, at most one per day, prune the history's partitions.
-        held = self.history().where(F.col("date_scraped").isin(date_list(rows)))
+        held = history.where(F.col("date_scraped").isin(date_list(rows)))
         new = rows.join(held.select("product_name", "date_scraped"), ["product_name", "date_scraped"], "left_anti")
-        return self._insert(new, self.history())
+        return self._insert(new, history)
 
     def open_dates(self, rows: DataFrame) -> DataFrame:
         """The rows whose date the read-only base does not hold."""
