@@ -61,18 +61,20 @@ class Codec:
         if not text:
             return []
         if not self.added or not self.special.search(text):
-            return self._span(text)
+            return self.encode_plain(text)
         return [i for s in self.special.split(text) if s
-                for i in ([self.added[s]] if s in self.added else self._span(s))]
+                for i in ([self.added[s]] if s in self.added else self.encode_plain(s))]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
-    def _span(self, text: str) -> list[int]:
+    def encode_plain(self, text: str) -> list[int]:
+        """The ids of a text in which special tokens' strings are text like any other."""
         lengths = list(map(len, text.split()))
-        if lengths and max(lengths) > LEAF_CHARS:
+        spaces = len(text) - sum(lengths)
+        if max(lengths, default=0) > LEAF_CHARS or spaces > len(lengths) + LEAF_CHARS:
             return [i for stretch in self.split.findall(text) for i in self.encode_unsplit(stretch)]
-        single = len(text) - sum(lengths) == len(lengths) - 1
+        single = spaces == len(lengths) - 1
         return (self.single_gaps if single else self.any_gaps).encode_ordinary(text)
 
     def encode_unsplit(self, text: str, leaf: int = LEAF_CHARS) -> list[int]:

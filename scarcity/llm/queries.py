@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scarcity.llm import (bpe, language_id, metric_tree, mixing, sharding, simhash, spherical_caps,
-                          token_records)
+from scarcity.llm import (bpe, fertility, language_id, metric_tree, mixing, sharding, simhash,
+                          spelling, spherical_caps, token_records)
 from scarcity.session import run_dir
 from scarcity.sources.tables import read_table
 
@@ -21,6 +21,11 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model_path() -> str:
+    """The piece vocabulary with byte fallback in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def held_out():
     """Every third document by a checksum of its id is kept from training, to measure accuracy."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
@@ -74,3 +79,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the mix takes of every document, against its source's target."""
     return mixing.mix(read_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts, repeats and fit to public vocabularies of every document, and whether it is ``kept``."""
+    return fertility.judge(read_table(spark, folder, "documents"), tokenizer_path(), piece_model_path())
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual form of every word of the corpus that is one letter away from a more frequent one."""
+    return spelling.spelling_forms(read_table(spark, folder, "documents"))
