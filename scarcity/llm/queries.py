@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scarcity.llm import (bpe, fertility, language_id, metric_tree, mixing, sharding, simhash,
+from scarcity.llm import (alignment, bpe, fertility, language_id, metric_tree, mixing, sharding, simhash,
                           spelling, spherical_caps, token_records)
 from scarcity.session import run_dir
 from scarcity.sources.tables import read_table
@@ -89,3 +89,8 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The usual form of every word of the corpus that is one letter away from a more frequent one."""
     return spelling.spelling_forms(read_table(spark, folder, "documents"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document's tokens line up in two vocabularies, and how usual its token pairs are."""
+    return alignment.align_corpus(read_table(spark, folder, "documents"), tokenizer_path(), piece_model_path())
