@@ -93,6 +93,25 @@ def detect_alerts_on_dates(history: DataFrame, dates: DataFrame) -> DataFrame:
     return detect_alerts_all_dates(cut).where(F.col("triggered_at").isin(alerting))
 
 
+def alert_changes(history: DataFrame, log: DataFrame, days: list[dt.date]) -> DataFrame:
+    """What has to happen to the log's rows of ``days`` so that they are the alerts that ``history``
+    supports, each once: the columns of the log and ``change``.
+
+    ``kept`` rows are right. ``corrected`` ones get the message they should have. ``removed`` ones are
+    repeats, of which the least id stays, or have no ground in the history. ``added`` alerts are new and
+    have no id yet."""
+    dates = history.sparkSession.createDataFrame([(d,) for d in days], f"{DATE} date")
+    expected = detect_alerts_on_dates(history, dates).withColumnRenamed("message", "right_message")
+    repeats = F.row_number().over(Window.partitionBy(*ALERT_KEY).orderBy("id"))
+    change = (F.when(F.col("id").isNull(), "added")
+              .when((F.col("repeat") > 1) | F.col("right_message").isNull(), "removed")
+              .when(~F.col("message").eqNullSafe(F.col("right_message")), "corrected").otherwise("kept"))
+    return (log.withColumn("repeat", repeats).join(expected, list(ALERT_KEY), "full_outer").withColumn("change", change)
+            .select("id", "product_name", "alert_type",
+                    F.when(F.col("change") == "removed", F.col("message")).otherwise(F.col("right_message")).alias("message"),
+                    "triggered_at", "change"))
+
+
 def _day_products(history: DataFrame, day, status: str | None = None) -> DataFrame:
     cond = F.col(DATE) == day
     if status is not None:

@@ -8,16 +8,21 @@ store's own appended rows together, and appends never copy the base.
 
 Loading is idempotent per date: a date already present blocks every incoming row of that
 date, and alerts are skipped when their ``(product_name, alert_type, triggered_at)`` is
-already stored. One writer per store is assumed. An append is one Spark job, committed by
-Spark's file commit protocol; should a commit fail halfway, ``reload_dates`` rewrites the
-affected date partitions in place with dynamic partition overwrite.
+already stored.
+
+Each change is written to folders of its own (``load=<id>``) and counts once the commit log names
+it. The log grows by one file per change, so everything written inside ``with store.change():``, to
+any of the tables, becomes visible at one moment or not at all. A change can replace whole dates,
+those of the read-only base included. One writer per store is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
-from functools import cached_property
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import cached_property, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,8 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scarcity import labels, schemas
-from scarcity.operators.alerts import ALERT_COLUMNS, ALERT_KEY
-from scarcity.operators.cleaning import conform_columns
+from scarcity.operators.alerts import ALERT_COLUMNS, ALERT_KEY, alert_changes
+from scarcity.operators.cleaning import KEY, conform_columns, keep_first
 from scarcity.operators.snapshots import date_list, stored_dates
 from scarcity.session import cut_lineage
 
@@ -54,7 +59,20 @@ ID_RANGES = T.StructType([
     T.StructField("reserved_at", T.TimestampType()),
 ])
 
-RELOADED = T.StructType([T.StructField("date_scraped", T.DateType())])
+# Which load wrote a day of a table, and whether it took the place of all that the day held before.
+COMMITS = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("load", T.StringType()),
+    T.StructField("replaces", T.BooleanType()),
+])
+
+# Where a stored row stood on the fetched pages; null for rows that came another way.
+PAGE_PLACE = T.StructType([
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("page_id", T.LongType()),
+    T.StructField("row_ord", T.LongType()),
+])
 
 QUARANTINE = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -99,14 +117,16 @@ def with_sequential_ids(df: DataFrame, order: Sequence[str], start: int | Callab
 
 
 def fill_row_defaults(batch: DataFrame, start: int | Callable[[int], int] = 1,
-                      loaded_at: dt.datetime | None = None) -> DataFrame:
+                      loaded_at: dt.datetime | None = None, also: Sequence[str] = ()) -> DataFrame:
     """History rows from snapshot rows: a sequential ``id`` from ``start`` in
     ``(date_scraped, product_name)`` order and ``created_at`` = load time. A row missing
-    ``product_name`` or ``date_scraped`` fails the job instead of being dropped."""
+    ``product_name`` or ``date_scraped`` fails the job instead of being dropped. Columns named in
+    ``also`` are kept behind those of the history."""
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
-    rows = conform_columns(batch).withColumns({c: _required(c) for c in schemas.HISTORY_REQUIRED})
+    target = T.StructType([*schemas.HISTORY.fields, *(batch.schema[c] for c in also)])
+    rows = conform_columns(batch, target).withColumns({c: _required(c) for c in schemas.HISTORY_REQUIRED})
     numbered = with_sequential_ids(rows, ("date_scraped", "product_name", "status", "source"), start)
-    return numbered.select("id", *SNAPSHOT_COLUMNS, F.lit(loaded_at).cast("timestamp").alias("created_at"))
+    return numbered.select("id", *SNAPSHOT_COLUMNS, F.lit(loaded_at).cast("timestamp").alias("created_at"), *also)
 
 
 class ShortageStore:
@@ -118,6 +138,7 @@ class ShortageStore:
         self.root = root.rstrip("/")
         self.base_history = base_history
         self.base_alerts = base_alerts
+        self._change: tuple[str, list[tuple]] | None = None  # the open change's load and log entries
 
     # -- locations --------------------------------------------------------------------
     @property
@@ -137,8 +158,8 @@ class ShortageStore:
         return f"{self.root}/quarantine"
 
     @property
-    def reloaded_path(self) -> str:
-        return f"{self.root}/reloaded_dates"
+    def commits_path(self) -> str:
+        return f"{self.root}/commits"
 
     @property
     def ids_path(self) -> str:
@@ -175,17 +196,38 @@ class ShortageStore:
                 return None
             raise
 
-    def _layered(self, base: DataFrame | None, own: str, schema) -> DataFrame:
-        parts = [] if base is None else [base.select(*schema.fieldNames())]
-        written = self._read(own, schema)
-        if written is not None:
-            parts.append(written.select(*schema.fieldNames()))
+    def _commits(self, table: str) -> list:
+        """The commit log's entries of one table: at most one per day and change."""
+        log = self._read(self.commits_path, COMMITS)
+        return [] if log is None else log.where(F.col("table_name") == table).collect()
+
+    def _stored(self, table: str, schema: T.StructType, day: str, base: DataFrame | None) -> DataFrame:
+        """The base's rows, but for replaced days, and the rows of the loads in force."""
+        entries = self._commits(table)
+        since: dict[dt.date, str] = {}
+        for e in entries:
+            if e["replaces"]:
+                since[e["day"]] = max(since.get(e["day"], ""), e["load"])
+        parts = []
+        if base is not None:
+            # Dates are known here, so that they prune the base's partitions.
+            kept = base.where(~F.col(day).isin(list(since))) if since else base
+            parts.append(kept.select(*(F.col(c) if c in base.columns else F.lit(None).cast(schema[c].dataType).alias(c)
+                                       for c in schema.fieldNames())))
+        written = self._read(self._folder(table), T.StructType([*schema.fields, T.StructField("load", T.StringType())]))
+        if written is not None and entries:
+            days: dict[str, list[dt.date]] = {}
+            for e in entries:
+                if e["load"] >= since.get(e["day"], ""):
+                    days.setdefault(e["load"], []).append(e["day"])
+            every = {load: sum(e["load"] == load for e in entries) for load in days} if since else {}
+            whole = [load for load in days if every.get(load, len(days[load])) == len(days[load])]
+            in_force = [F.col("load").isin(whole)] if whole else []
+            in_force += [(F.col("load") == load) & F.col(day).isin(days[load]) for load in days if load not in set(whole)]
+            parts.append(written.where(reduce(lambda a, b: a | b, in_force, F.lit(False))).select(*schema.fieldNames()))
         if not parts:
             return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return reduce(DataFrame.unionByName, parts)
 
     @cached_property
     def _history_export(self) -> DataFrame:
@@ -197,21 +239,19 @@ class ShortageStore:
         return self.spark.read.parquet(self.base_alerts)
 
     def history(self) -> DataFrame:
-        """Base and own rows; of dates that were loaded again, only the store's own."""
-        return self._layered(self._base_history(), self.history_path, schemas.HISTORY)
+        """Base and own rows; of dates that were loaded again, only the latest load's."""
+        return self._stored(labels.HISTORY_TABLE, schemas.HISTORY, "date_scraped", self._base_history())
 
     def _base_history(self) -> DataFrame | None:
-        if self.base_history is None:
-            return None
-        again = self._read(self.reloaded_path, RELOADED)
-        if again is None:
-            return self._history_export
-        # At most one date per day of the calendar.
-        return self._history_export.join(F.broadcast(again.distinct()), "date_scraped", "left_anti")
+        return None if self.base_history is None else self._history_export
 
     def alerts(self) -> DataFrame:
         base = None if self.base_alerts is None else self._alerts_export
-        return self._layered(base, self.alerts_path, schemas.ALERTS)
+        return self._stored(labels.ALERT_TABLE, schemas.ALERTS, "triggered_at", base)
+
+    def side_table(self, name: str, schema: T.StructType, day: str) -> DataFrame:
+        """What changes have written beside the two tables, such as rows that a repair dropped."""
+        return self._stored(name, schema, day, None)
 
     def _reserver(self, name: str, table: DataFrame) -> Callable[[int], int]:
         """A function that reserves ``n`` fresh ids for ``name`` and returns the first.
@@ -236,6 +276,37 @@ class ShortageStore:
         return reserve
 
     # -- writes -----------------------------------------------------------------------
+    def _folder(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    @contextmanager
+    def change(self) -> Iterator[None]:
+        """All writes inside the block become visible together when it ends. If it fails, or the program
+        stops, none does. Reads inside the block still see the state before it."""
+        if self._change is not None:  # part of a larger change
+            yield
+            return
+        log = self._read(self.commits_path, COMMITS)
+        last = None if log is None else log.agg(F.max("load")).first()[0]
+        self._change = (f"{int((last or '0').split('-')[0]) + 1:09d}-{uuid.uuid4().hex[:12]}", [])
+        try:
+            yield
+            if self._change[1]:  # one file, which appears with a single rename
+                entries = self.spark.createDataFrame(self._change[1], COMMITS)
+                entries.coalesce(1).write.mode("append").parquet(self.commits_path)
+        finally:
+            self._change = None
+
+    def put(self, table: str, rows: DataFrame, day: str, replaced: Iterable[dt.date] = ()) -> None:
+        """Write rows, already materialised, to a table partitioned by ``day``. Nothing else stays of
+        the ``replaced`` days."""
+        with self.change():
+            load, entries = self._change
+            days, replaced = set(date_list(rows, day)), set(replaced)
+            if days:
+                by_partition(rows, day).write.mode("append").partitionBy(day).parquet(f"{self._folder(table)}/load={load}")
+            entries += [(table, d, load, d in replaced) for d in sorted(days | replaced)]
+
     def append_snapshots(self, batch: DataFrame) -> DataFrame:
         """Insert the batch's rows of dates the history does not hold at all; rows of a
         stored date are skipped even when their product is new. Returns the inserted rows
@@ -245,45 +316,44 @@ class ShortageStore:
         rows = conform_columns(batch)
         return self._insert(rows.join(F.broadcast(stored_dates(history)), "date_scraped", "left_anti"), history)
 
-    def complete_dates(self, batch: DataFrame) -> DataFrame:
-        """Insert the batch's products that the store does not hold for their date yet, so that a
-        date can arrive in several parts. Dates of the read-only base are complete and stay as they
-        are. Returns the inserted rows; a rerun inserts nothing."""
-        rows, history = self.open_dates(conform_columns(batch)), self.history()
-        # The batch's dates, at most one per day, prune the history's partitions.
-        held = history.where(F.col("date_scraped").isin(date_list(rows)))
-        new = rows.join(held.select("product_name", "date_scraped"), ["product_name", "date_scraped"], "left_anti")
-        return self._insert(new, history)
+    def merge_pages(self, rows: DataFrame) -> tuple[DataFrame, list[dt.date]]:
+        """Take in snapshot rows with their PAGE_PLACE, of dates that may be stored in part. Per product
+        and date the first row in page order stays, whenever its page arrives, as if all pages had been
+        read at once. Returns all rows of the batch's dates, ``new`` ones marked, and the dates that have any."""
+        days, schema = date_list(rows), T.StructType([*schemas.HISTORY.fields, *PAGE_PLACE.fields])
+        history = self._stored(labels.HISTORY_TABLE, schema, "date_scraped", self._base_history())
+        held = history.where(F.col("date_scraped").isin(days)).withColumn("new", F.lit(False))
+        both = held.unionByName(rows.select(*SNAPSHOT_COLUMNS, *PAGE_PLACE.fieldNames(), F.lit(True).alias("new")), True)
+        merged = cut_lineage(keep_first(both, KEY, (*PAGE_PLACE.fieldNames(), "new")))
+        new = merged.where("new")
+        reserve = self._reserver(labels.HISTORY_TABLE, history)
+        filled = fill_row_defaults(new, start=reserve, also=PAGE_PLACE.fieldNames())
+        if reserve.count == 0:
+            return merged, []
+        # A day is written again only where a new row takes a stored one's place.
+        displaced = date_list(new.join(held.select(*KEY), list(KEY), "left_semi"))
+        stay = merged.where(~F.col("new") & F.col("date_scraped").isin(displaced)).select(*filled.columns)
+        self.put(labels.HISTORY_TABLE, filled.union(stay), "date_scraped", displaced)
+        return merged, date_list(new)
 
     def open_dates(self, rows: DataFrame) -> DataFrame:
         """The rows whose date the read-only base does not hold."""
         base = self._base_history()
         return rows if base is None else rows.join(F.broadcast(stored_dates(base)), "date_scraped", "left_anti")
 
-    def _insert(self, new: DataFrame, history: DataFrame) -> DataFrame:
+    def _insert(self, new: DataFrame, history: DataFrame, replace: bool = False) -> DataFrame:
         reserve = self._reserver(labels.HISTORY_TABLE, history)
         filled = fill_row_defaults(new.select(*SNAPSHOT_COLUMNS), start=reserve)
         if reserve.count == 0:
             return self.spark.createDataFrame([], schemas.SNAPSHOT_CSV)
-        (by_partition(filled.select(*schemas.HISTORY.fieldNames()), "date_scraped")
-         .write.mode("append").partitionBy("date_scraped").parquet(self.history_path))
+        self.put(labels.HISTORY_TABLE, filled, "date_scraped", date_list(filled) if replace else ())
         return filled.select(*SNAPSHOT_COLUMNS)
 
     def reload_dates(self, batch: DataFrame) -> DataFrame:
-        """Load the batch's dates again, replacing whatever the history holds for them (for
-        example a date a failed load left half written) and nothing else: the rows get
-        fresh ids and load time, and dynamic partition overwrite swaps in exactly those
-        date partitions. The read-only base is not changed: its rows of these dates are
-        hidden from then on. Returns the loaded rows."""
-        reserve = self._reserver(labels.HISTORY_TABLE, self.history())
-        filled = fill_row_defaults(conform_columns(batch).select(*SNAPSHOT_COLUMNS), start=reserve)
-        if reserve.count == 0:
-            return self.spark.createDataFrame([], schemas.SNAPSHOT_CSV)
-        (by_partition(filled.select(*schemas.HISTORY.fieldNames()), "date_scraped").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("date_scraped").parquet(self.history_path))
-        if self.base_history is not None:
-            stored_dates(filled).coalesce(1).write.mode("append").parquet(self.reloaded_path)
-        return filled.select(*SNAPSHOT_COLUMNS)
+        """Load the batch's dates again, replacing whatever the history holds for them and nothing
+        else, with fresh ids and load time. The read-only base is not changed: its rows of these dates
+        are hidden from then on. Returns the loaded rows."""
+        return self._insert(conform_columns(batch), self.history(), replace=True)
 
     def append_alerts(self, alerts: DataFrame) -> DataFrame:
         """Append alerts whose key the log does not hold yet, each once, with fresh ids.
@@ -299,10 +369,26 @@ class ShortageStore:
         numbered = with_sequential_ids(fresh, ("triggered_at", "alert_type", "product_name"), reserve)
         if reserve.count == 0:
             return self.spark.createDataFrame([], schemas.ALERT_ROWS)
-        (by_partition(numbered.select(*schemas.ALERTS.fieldNames()), "triggered_at")
-                 .write.mode("append").partitionBy("triggered_at").parquet(self.alerts_path))
+        self.put(labels.ALERT_TABLE, numbered.select(*schemas.ALERTS.fieldNames()), "triggered_at")
         return numbered.select(*ALERT_COLUMNS)
 
+    def revise_alerts(self, history: DataFrame, days: list[dt.date]) -> DataFrame:
+        """Make the log hold, on the given days, exactly the alerts that ``history`` supports, each once.
+        Alerts that no longer hold are withdrawn to the side table ``withdrawn_alerts``. Returns the
+        days' alerts with what became of each: see :func:`alert_changes`."""
+        log = self.alerts()
+        changes = cut_lineage(alert_changes(history, log.where(F.col("triggered_at").isin(days)), days))
+        touched = date_list(changes.where("change <> 'kept'"), "triggered_at")
+        if touched:
+            stay = changes.where(F.col("change").isin("kept", "corrected") & F.col("triggered_at").isin(touched))
+            added = with_sequential_ids(changes.where("change = 'added'").drop("id"), ("triggered_at", "alert_type", "product_name"),
+                                        self._reserver(labels.ALERT_TABLE, log))
+            columns = schemas.ALERTS.fieldNames()
+            with self.change():
+                self.put(labels.ALERT_TABLE, stay.select(*columns).union(added.select(*columns)), "triggered_at", touched)
+                self.put("withdrawn_alerts", changes.where("change = 'removed'").select(*columns), "triggered_at")
+        return changes
+
     def write_quarantine(self, lines: DataFrame) -> None:
         """Store quarantined archive lines with their reason, one folder per file date;
         writing a date again replaces it."""

@@ -1,16 +1,15 @@
 """The daily run as a stream: load and alert on listing pages as they are fetched.
 
 A file stream reads newly landed page files (Parquet with the listing-page columns). Each
-micro-batch is one or more runs: its pages are extracted and cleaned into snapshot rows,
-and products that the history lacks for their date are appended, so that a date may arrive
-in any number of micro-batches. Alerts are then raised for every date that the micro-batch
-carried, against each date's previous stored date, skipping alerts already logged. The
-store's tables are the state: replaying a micro-batch after a failure loads nothing twice
-and stores just the alerts that are still missing, so the checkpointed stream can be
-stopped and restarted at any point.
+micro-batch's pages are extracted and cleaned into snapshot rows and merged into the
+history: per product and date the row first in page order stays, whenever its page lands.
+Alerts are then revised for every date that changed and for the stored date after it, so
+that alerts raised too early are withdrawn. However the pages are split over micro-batches,
+the stored rows and alerts are those of one run over all of them.
 
-Dates that the store's read-only base holds are complete and are left alone. A date landing
-after later dates were loaded does not revise their alerts.
+History and alerts of a micro-batch become visible together. A micro-batch replayed after a
+failure changes nothing twice, so the checkpointed stream can be stopped and restarted at
+any point. Dates that the store's read-only base holds are complete and are left alone.
 """
 
 from __future__ import annotations
@@ -21,9 +20,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from scarcity import schemas
-from scarcity.operators.alerts import detect_alerts_on_dates
-from scarcity.operators.feeds import pages_to_snapshots
-from scarcity.operators.snapshots import stored_dates
+from scarcity.operators.feeds import page_snapshot_rows
+from scarcity.operators.snapshots import date_calendar, date_list
 from scarcity.plans.store import ShortageStore
 from scarcity.session import cut_lineage
 
@@ -32,12 +30,13 @@ RUN_LOG = T.StructType([
     T.StructField("date_scraped", T.DateType()),
     T.StructField("loaded_rows", T.LongType()),
     T.StructField("alerts_stored", T.LongType()),
+    T.StructField("alerts_withdrawn", T.LongType()),
 ])
 
 
 class PageIngestStream:
     """Pages landing in ``landing`` are loaded into ``store``; a run log of loaded rows and
-    stored alerts per date and micro-batch is kept in ``<store>/runs``."""
+    of stored and withdrawn alerts per date and micro-batch is kept in ``<store>/runs``."""
 
     def __init__(self, store: ShortageStore, landing: str, checkpoint: str,
                  max_files_per_trigger: int | None = None):
@@ -46,25 +45,30 @@ class PageIngestStream:
         self.checkpoint = checkpoint
         self.max_files_per_trigger = max_files_per_trigger
 
-    @property
-    def runs_path(self) -> str:
-        return f"{self.store.root}/runs"
-
     def process_batch(self, pages: DataFrame, batch_id: int) -> None:
-        snapshot = cut_lineage(pages_to_snapshots(pages))
-        # Both appends return rows already materialised in the checkpoint folder.
-        loaded = self.store.complete_dates(snapshot)
-        # Not the dates just loaded: a replay after a stop between the two appends loads none.
-        dates = stored_dates(self.store.open_dates(snapshot))
-        stored = self.store.append_alerts(detect_alerts_on_dates(self.store.history(), dates))
-        per_date = (dates.join(loaded.groupBy("date_scraped").agg(F.count("*").alias("loaded_rows")), "date_scraped", "left")
-                          .join(stored.groupBy(F.col("triggered_at").alias("date_scraped"))
-                                      .agg(F.count("*").alias("alerts_stored")), "date_scraped", "left")
-                          .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "date_scraped",
-                                  F.coalesce("loaded_rows", F.lit(0)).alias("loaded_rows"), F.coalesce("alerts_stored", F.lit(0)).alias("alerts_stored")))
-        # The log is partitioned by micro-batch, so a replayed batch replaces its own entry.
-        (per_date.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(self.runs_path))
+        arrived = cut_lineage(self.store.open_dates(page_snapshot_rows(pages)))
+        before = self.store.history()
+        with self.store.change():
+            merged, changed = self.store.merge_pages(arrived)
+            rows = merged.where("new").select("date_scraped", F.lit("loaded").alias("what"))
+            if changed:
+                days = date_list(merged)
+                after = (before.where(~F.col("date_scraped").isin(days)).select("product_name", "status", "date_scraped")
+                         .union(merged.select("product_name", "status", "date_scraped")))
+                # A date's rows decide its own alerts and those of the next stored date.
+                calendar = date_calendar(after).where(F.col("date_scraped").isin(changed)).select("next_date")
+                alerts = self.store.revise_alerts(after, sorted({*changed, *date_list(calendar, "next_date")}))
+                rows = rows.union(alerts.select("triggered_at", "change"))
+
+            def of(what: str, name: str):
+                return F.count_if(F.col("what") == what).alias(name)
+
+            dates = date_list(arrived)
+            seen = self.store.spark.createDataFrame([(d, "seen") for d in dates], "date_scraped date, what string")
+            log = rows.union(seen).groupBy("date_scraped").agg(
+                of("loaded", "loaded_rows"), of("added", "alerts_stored"), of("removed", "alerts_withdrawn"))
+            used = F.col("date_scraped").isin(dates) | (F.col("alerts_stored") + F.col("alerts_withdrawn") > 0)
+            self.store.put("runs", cut_lineage(log.where(used).withColumn("batch_id", F.lit(batch_id).cast("long"))), "date_scraped")
 
     def start(self, available_now: bool = True) -> StreamingQuery:
         reader = (self.store.spark.readStream.schema(schemas.LISTING_PAGES)
@@ -77,4 +81,4 @@ class PageIngestStream:
         return writer.start()
 
     def runs(self) -> DataFrame:
-        return self.store.spark.read.schema(RUN_LOG).parquet(self.runs_path).select(*RUN_LOG.fieldNames())
+        return self.store.side_table("runs", RUN_LOG, "date_scraped")

@@ -2,11 +2,15 @@
 
 import datetime as dt
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scarcity import schemas
+from scarcity.operators.alerts import detect_alerts_all_dates
+from scarcity.operators.feeds import pages_to_snapshots
 from scarcity.plans.jobs import backfill_archive_on, catch_up_history_on, csv_files_to_archive_on
 from scarcity.plans.store import ShortageStore, write_snapshot_csv
 from scarcity.session import run_dir
@@ -50,7 +54,7 @@ def test_a_stop_between_the_appends_loses_no_alert(spark, stream, store, monkeyp
     stream.process_batch(page(spark, 1, 0, [("alpha", A)]), 0)
     second = page(spark, 2, 1, [("alpha", R), ("beta", A)])
     with monkeypatch.context() as patch:
-        patch.setattr(store, "append_alerts", lambda alerts: (_ for _ in ()).throw(RuntimeError("stopped")))
+        patch.setattr(store, "revise_alerts", lambda history, days: (_ for _ in ()).throw(RuntimeError("stopped")))
         with pytest.raises(RuntimeError):
             stream.process_batch(second, 1)
     stream.process_batch(second, 1)
@@ -60,6 +64,42 @@ def test_a_stop_between_the_appends_loses_no_alert(spark, stream, store, monkeyp
     assert keys(store) == [("Alpha", 1), ("Alpha", 2), ("Beta", 2)]
 
 
+def test_late_pages_end_in_the_state_of_one_run(spark, stream, store):
+    """Eight made-up pages over four days land out of order, one or two at a time."""
+    listed = [(0, [("alpha", A), ("beta", A)]), (0, [("beta", R), ("delta", A)]), (1, [("alpha", A), ("gamma", A)]),
+              (1, [("alpha", R)]), (2, [("gamma", R), ("beta", A)]), (2, [("gamma", A), ("alpha", A)]),
+              (3, [("beta", R), ("delta", A)]), (3, [("alpha", R), ("gamma", R)])]
+    pages = [page(spark, i, day, products) for i, (day, products) in enumerate(listed)]
+    for batch, numbers in enumerate([(7,), (5, 1), (0,), (6, 3), (4,), (2,), (2, 3)]):
+        stream.process_batch(reduce(DataFrame.union, [pages[i] for i in numbers]), batch)
+        history = store.history()
+        wanted = detect_alerts_all_dates(history).select("product_name", "alert_type", "message", "triggered_at")
+        assert sorted(store.alerts().select(*wanted.columns).collect()) == sorted(wanted.collect())
+    columns = ["product_name", "status", "date_scraped", "source"]
+    at_once = pages_to_snapshots(reduce(DataFrame.union, pages)).select(*columns)
+    assert sorted(store.history().select(*columns).collect()) == sorted(at_once.collect())
+    assert store.history().select("id").distinct().count() == at_once.count() and store.alerts().count() > 0
+    assert stream.runs().agg(F.sum("alerts_stored") - F.sum("alerts_withdrawn")).first()[0] == store.alerts().count()
+    assert stream.runs().where("alerts_withdrawn > 0").count() > 0
+
+
+@pytest.mark.parametrize("base", [False, True])
+def test_a_stop_during_a_reload_leaves_the_old_copy(spark, store, monkeypatch, base):
+    day, lines = dt.date(2025, 7, 1), archive(spark, "2025-07-01", ["alpha", "beta"])
+    backfill_archive_on(store, lines)
+    if base:
+        store = ShortageStore(spark, run_dir(spark, "test-stop"), base_history=store.history_path)
+    again = spark.createDataFrame([("Gamma", A, day, "u")], schemas.SNAPSHOT_CSV)
+    with monkeypatch.context() as patch:
+        whole = store.put
+        patch.setattr(store, "put", lambda *args: (whole(*args), exec("raise RuntimeError('stopped')")))
+        with pytest.raises(RuntimeError), store.change():
+            store.reload_dates(again)
+    assert keys(store) == [("Alpha", 1), ("Beta", 1)]
+    store.reload_dates(again)
+    assert keys(store) == [("Gamma", 1)]
+
+
 def archive(spark, day, names, date=None):
     name = f"shortages_f1_{day}.csv"
     return spark.createDataFrame([(name, i + 2, n, A, date or day, "https://feed.example/1", T0)
