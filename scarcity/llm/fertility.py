@@ -31,6 +31,8 @@ SCRIPTS = ["Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Han"
 MEASURES = ["bpe_chars", "piece_chars", "fallback", "entropy"]
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SYMBOLS = b"#*$%&|<>"
+#: Bands of up to this many languages are given to every task.
+SHARED_LANGUAGES = 10_000
 
 
 def base_counts(text: str) -> list[int]:
@@ -144,9 +146,11 @@ def judge(documents: DataFrame, bpe_path: str, piece_path: str, spread: float =
     of their length. Repeated rows stay; an empty table gives an empty result."""
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     measured = cut_lineage(measure(documents, bpe_path, piece_path).withColumn("base_failed", failed))
-    # Rounded values are few, which bounds the memory of exact quartiles; there is one row per language.
-    quartiles = measured.where("NOT base_failed").groupBy("language").agg(
-        *[F.percentile(F.round(m, 3), F.array(*map(F.lit, (0.25, 0.5, 0.75)))).alias(f"{m}_band") for m in MEASURES])
+    # Rounded values are few, which bounds the memory of exact quartiles.
+    quartiles = cut_lineage(measured.where("NOT base_failed").groupBy("language").agg(
+        *[F.percentile(F.round(m, 3), F.array(*map(F.lit, (0.25, 0.5, 0.75)))).alias(f"{m}_band") for m in MEASURES]))
+    if quartiles.count() <= SHARED_LANGUAGES:  # else the documents are dealt by language
+        quartiles = F.broadcast(quartiles)
 
     tokens = F.greatest(F.col("word_chars") / F.col("piece_chars"), F.lit(1.0))
 

@@ -13,13 +13,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ORDER = 5
 UNKNOWN = "und"
 GAP, EDGE = 1, 2  # stand for characters that are no letters, and for what lies outside a text
 CHUNK_CHARS = 1 << 20
+#: Bits computed in advance, for the most frequent runs in every language; the others' are computed when met.
+READY_BITS = 1 << 24
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                     0xA0761D6478BD642F], np.uint64)
 
@@ -92,7 +94,7 @@ class KneserNey:
 class LanguageModel:
     languages: list[str]
     models: list[KneserNey]
-    keys: np.ndarray  # hashes of all runs that some language has, and their bits by language
+    keys: np.ndarray  # hashes of frequent runs, and their bits by language
     bits: np.ndarray
     limits: np.ndarray  # most bits per character of an accepted text, by length class
 
@@ -111,13 +113,23 @@ class LanguageModel:
         """Bits per character by text and language, and each text's number of characters, 0
         without a letter."""
         bits, lengths = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
-        begin, held = 0, 0
-        for i, text in enumerate(texts, 1):
-            held += len(text or "")
-            if held >= CHUNK_CHARS or i == len(texts):
-                bits[begin:i], lengths[begin:i] = self._measure(texts[begin:i])
-                begin, held = i, 0
-        return bits, lengths
+        parts, owners, held = [], [], 0
+        for i, text in enumerate(texts):
+            for at in range(0, len(text or ""), CHUNK_CHARS):  # a long text is measured in parts
+                parts.append(text[at:at + CHUNK_CHARS])
+                owners.append(i)
+                held += len(parts[-1])
+                if held >= CHUNK_CHARS:
+                    self._add(parts, owners, bits, lengths)
+                    parts, owners, held = [], [], 0
+        if parts:
+            self._add(parts, owners, bits, lengths)
+        return bits / np.maximum(lengths, 1)[:, None], lengths
+
+    def _add(self, parts: list[str], owners: list[int], bits: np.ndarray, lengths: np.ndarray) -> None:
+        each, counts = self._measure(parts)
+        np.add.at(bits, owners, each * counts[:, None])
+        np.add.at(lengths, owners, counts)
 
     def _measure(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         codes, begins = characters(texts)
@@ -139,14 +151,13 @@ class LanguageModel:
         return out / np.maximum(lengths, 1)[:, None], np.where(letters > 0, lengths, 0)
 
 
-def fit(labelled: DataFrame, rows_per_language: int = 2000, runs_per_language: int = 300_000,
+def fit(labelled: DataFrame, rows_per_language: int = 2000,
         false_rejections: float = 0.001, slack: float = 1.5) -> LanguageModel | None:
     """Learn from ``labelled (doc_id, text, lang)``; rows with a null are ignored. None if no
     language is left.
 
-    About ``rows_per_language`` texts of each language, chosen by a hash of doc_id, are read whole, and
-    the ``runs_per_language`` most frequent runs are kept; both bound the model, which every task
-    receives. A fifth of the texts is set aside: an accepted text needs at most ``slack`` times the bits
+    About ``rows_per_language`` texts of each language, chosen by a hash of doc_id, are read whole. This
+    bounds the model, which every task receives and which has every run of theirs. A fifth of the texts is set aside: an accepted text needs at most ``slack`` times the bits
     that all but ``false_rejections`` of these need at its length."""
     known = labelled.where("doc_id IS NOT NULL AND lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
@@ -157,18 +168,17 @@ def fit(labelled: DataFrame, rows_per_language: int = 2000, runs_per_language: i
     sample = known.where(place < share[F.col("lang")])
     aside = F.pmod(F.xxhash64("doc_id", F.lit("aside")), F.lit(5)) == 0
 
-    most = Window.partitionBy("lang").orderBy(F.desc("count"), "run")
     runs = (sample.where(~aside).select("lang", "text").mapInArrow(_count_runs, "lang string, run string, count long")
-            .groupBy("lang", "run").agg(F.sum("count").alias("count"))
-            .withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= runs_per_language)
-            .select("lang", "run", "count").toArrow())
+            .groupBy("lang", "run").agg(F.sum("count").alias("count")).orderBy("lang", "run").toArrow())
     if not runs.num_rows:
         return None
     codes = np.frombuffer("".join(runs["run"].to_pylist()).encode("utf-32-le"), np.uint32).reshape(-1, ORDER).astype(np.uint64)
     lang, counts = np.array(runs["lang"].to_pylist(), object), runs["count"].to_numpy()
     languages = sorted(set(lang))
     models = [KneserNey(codes[lang == k], counts[lang == k], len(np.unique(codes)) + 1) for k in languages]
-    keys, first = np.unique(KneserNey._hash(codes, 0), return_index=True)
+    keys, first, at = np.unique(KneserNey._hash(codes, 0), return_index=True, return_inverse=True)
+    ready = np.sort(np.argsort(-np.bincount(at, counts), kind="stable")[:READY_BITS // len(languages)])
+    keys, first = keys[ready], first[ready]
     bits = np.stack([m.log2(codes[first]).astype(np.float32) for m in models])
     model = LanguageModel(languages, models, keys, bits, np.full(64, np.inf))
 

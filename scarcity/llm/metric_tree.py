@@ -25,8 +25,10 @@ NODE_ROWS = 4096
 PAGE_ROWS = 64
 MOST_PIVOTS = 1024
 QUERY_ROWS = 10_000
-#: Squared lengths up to this are exact in double precision.
+#: Vectors with a greater squared length are searched apart, so that the others keep close bounds. The
+#: product of two vectors up to here is exact in double precision.
 MOST_SQUARED = 2.0 ** 52
+LONGEST_LONG = 2 ** 63 - 1
 RESULT = "query_id long, vec_id long, score long"
 
 
@@ -40,17 +42,20 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 10, key: str = "vec_id",
     """For each row that satisfies ``queries``, the ``k`` other rows with the highest inner product
     of their :func:`scaled` vectors: ``query_id, rank, vec_id, score``, ties to the smaller key.
 
-    Vectors that are null, empty, or hold a null or a non-finite number take no part, nor do vectors
-    with a squared scaled length over 2^52. Only vectors of equal length are compared. Rows that
-    share a key are never each other's result."""
+    Vectors that are null, empty, or hold a null or a non-finite number take no part. Only vectors
+    of equal length are compared. Rows that share a key are never each other's result. Scores are exact;
+    those beyond the range of a long count as its ends."""
     rows = (vectors.where(usable(F.col(vector)))
             .select(F.col(key).alias("id"), queries.alias("asks"), scaled(F.col(vector)).alias("vector"))
             .withColumns({"length": F.size("vector"),
                           "squared": F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)})
-            .where(F.col("squared") <= MOST_SQUARED))
+            .withColumn("large", F.col("squared") > MOST_SQUARED))
     rows = cut_lineage(rows)
-    spaces = rows.groupBy("length").agg(F.count("*").alias("rows"), F.max("squared").alias("most")).collect()
-    found = [_search(rows.where(F.col("length") == s["length"]), s["rows"], s["most"], k) for s in spaces]
+    spaces = rows.groupBy("length", "large").agg(F.count("*").alias("rows"), F.max("squared").alias("most")).collect()
+    found = []
+    for s in spaces:
+        same = rows.where(F.col("length") == s["length"])
+        found.append(_search(same.where(F.col("large") == s["large"]), same.where("asks"), s["rows"], s["most"], k))
     if not found:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     every = found[0]
@@ -64,7 +69,7 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(by)).where(F.col("rank") <= k)
 
 
-def _search(rows: DataFrame, count: int, most: float, k: int) -> DataFrame:
+def _search(rows: DataFrame, asking: DataFrame, count: int, most: float, k: int) -> DataFrame:
     wanted = min(-(-count // NODE_ROWS), MOST_PIVOTS)
     pivots = np.array([r["vector"] for r in rows.orderBy(F.xxhash64("id"), "id").limit(wanted).select("vector").collect()])
     spark = rows.sparkSession
@@ -90,7 +95,7 @@ def _search(rows: DataFrame, count: int, most: float, k: int) -> DataFrame:
             lambda key, node: _pages(key, node, *tree.value),
             "pivot int, part int, centre binary, radius double, away double, ids binary, vectors binary, aways binary"))
 
-    asked = cut_lineage(rows.where("asks").select(F.col("id").alias("query_id"), "vector").distinct())
+    asked = cut_lineage(asking.select(F.col("id").alias("query_id"), "vector").distinct())
     blocks = -(-asked.count() // QUERY_ROWS)
     asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(max(blocks, 1))).cast("int"))
     radii = spark.sparkContext.broadcast({p: r for p, (_, r) in nodes.items()})
@@ -149,6 +154,15 @@ def _reach(asks: np.ndarray, kth: np.ndarray, most: float) -> np.ndarray:
     return np.sqrt(np.maximum(squared, 0)) + 1e-3 * np.sqrt(1 + most)
 
 
+def _products(vectors: np.ndarray, ask: np.ndarray, most: float) -> np.ndarray:
+    """Inner products of whole numbers as longs."""
+    if (ask ** 2).sum() * most <= MOST_SQUARED ** 2:
+        return (vectors @ ask).astype(np.int64)
+    whole = list(map(int, ask))
+    exact = (sum(int(x) * y for x, y in zip(v, whole)) for v in vectors)
+    return np.array([max(-LONGEST_LONG, min(s, LONGEST_LONG)) for s in exact], np.int64)
+
+
 def _pages(key: tuple, node: pa.Table, above: np.ndarray, most: float) -> pa.Table:
     """Cut one node's vectors into pages around centres chosen among them."""
     pivot, part = (k.as_py() for k in key)
@@ -191,19 +205,19 @@ def _visit(node: pa.Table, queries: pa.Table, above: np.ndarray, most: float, k:
             open_pages = np.flatnonzero(np.abs(_distances(lifted, pivot)[0, 0] - aways) - radii <= reach + room)
             centre_away = _distances(lifted, centres[open_pages])[0]
             least = centre_away - radii[open_pages]
-            ids, scores = np.empty(0, np.int64), np.empty(0)
+            ids = scores = np.empty(0, np.int64)
             for at in np.argsort(least):
                 if least[at] > reach + room:
                     break
                 members, vectors, from_centre = pages[open_pages[at]]
                 near = np.flatnonzero((np.abs(centre_away[at] - from_centre) <= reach + room) & (members != name))
                 ids = np.concatenate([ids, members[near]])
-                scores = np.concatenate([scores, vectors[near] @ ask])
+                scores = np.concatenate([scores, _products(vectors[near], ask, most)])
                 if len(ids) > k:
                     best = np.lexsort((ids, -scores))[:k]
                     ids, scores = ids[best], scores[best]
                 if len(ids) == k:
-                    reach = _reach(ask, max(kth, scores.min()), most)
-            found.append((np.full(len(ids), name), ids, scores.astype(np.int64)))
+                    reach = _reach(ask, max(kth, float(scores.min())), most)
+            found.append((np.full(len(ids), name), ids, scores))
     columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 3
     return pa.table([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])

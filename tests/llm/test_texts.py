@@ -160,3 +160,26 @@ def test_damaged_records_are_noticed():
     for at in range(len(record)):
         with pytest.raises(ValueError):
             token_records.unframe(record[:at] + bytes([record[at] ^ 1]) + record[at + 1:])
+
+
+@pytest.mark.parametrize("gap", [" ", "\n", " \n\t"])
+def test_long_white_space_has_the_library_ids(gap):
+    library, codec = Tokenizer.from_file(TOKENIZER), bpe.Codec(bpe.read_tokenizer(TOKENIZER))
+    text = "a" + gap * (2_000_000 // len(gap)) + "b"
+    assert codec.encode(text) == library.encode(text, add_special_tokens=False).ids
+
+
+def test_long_texts_are_measured_in_parts(model, monkeypatch):
+    texts = [prose("aa", 1, 2000), None, prose("bb", 2, 30), "?" * 5000, "1 " * 3000 + prose("bb", 3, 900)]
+    whole, lengths = model.measure(texts)
+    monkeypatch.setattr(language_id, "CHUNK_CHARS", 1000)
+    parts, same = model.measure(texts)
+    assert abs(whole - parts).max() < 0.2 and abs(lengths - same).max() < 20
+    assert model.judge(texts)[0] == ["aa", "und", "bb", "und", "bb"]
+
+
+def test_runs_computed_when_met_have_the_same_bits(spark, model, monkeypatch):
+    monkeypatch.setattr(language_id, "READY_BITS", 20)
+    rows = [(i, prose(("aa", "bb")[i % 2], i), ("aa", "bb")[i % 2], "s") for i in range(300)]
+    texts = [prose("aa", 900, 50), prose("bb", 901, 50)]
+    assert np.allclose(language_id.fit(documents(spark, rows)).measure(texts)[0], model.measure(texts)[0], atol=1e-4)

@@ -36,6 +36,17 @@ def test_top_k_is_exact(spark, rows, monkeypatch):
     assert {tuple(r) for r in out.collect()} == want
 
 
+def test_scores_of_large_vectors_are_exact(spark):
+    values = [[70000.0, 1.0], [70000.0, 1.0009765625], [-3e6, 2.5], [1.0, 2.0], [0.5, -7.0], [2e9, 3.0], [0.0, 1e300], [65536.0, 65536.0]]
+    table = spark.createDataFrame([(i, v, 1, "x") for i, v in enumerate(values)], VECTORS)
+    whole = [[min(int(np.floor(x * 1024)), 2 ** 63) for x in v] for v in values]
+    want = set()
+    for i, q in enumerate(whole):
+        scores = sorted((-max(1 - 2 ** 63, min(sum(map(int.__mul__, q, v)), 2 ** 63 - 1)), j) for j, v in enumerate(whole) if j != i)
+        want |= {(i, rank, j, -s) for rank, (s, j) in enumerate(scores[:4], 1)}
+    assert {tuple(r) for r in metric_tree.top_k(table, F.lit(True), k=4).collect()} == want
+
+
 def test_top_k_of_nothing(spark, rows):
     table = spark.createDataFrame(rows, VECTORS)
     assert metric_tree.top_k(table.limit(0), F.lit(True)).count() == 0
