@@ -17,14 +17,18 @@ def page_listings(pages: DataFrame) -> DataFrame:
     return clean_values(drop_blank_names(extract_listing(pages)))
 
 
+def all_listings(history: DataFrame, archive: DataFrame, pages: DataFrame) -> DataFrame:
+    """``(product_name, date_scraped)`` of every row stored, archived or listed on a page, repeats included."""
+    return (history.select(*KEY).where("product_name <> ''")
+            .union(clean_values(drop_blank_names(typed_archive_lines(archive))).select(*KEY))
+            .union(page_listings(pages).select(*KEY)))
+
+
 def split_product_names(history: DataFrame, archive: DataFrame, pages: DataFrame) -> DataFrame:
     """Names of products that are tracked under several names, which differ only in white space or
     case: ``product_name, group_name, days, first_date, last_date``, where ``group_name`` is the
     least name of the group and ``days`` the distinct dates on which this exact name was listed."""
-    listed = (history.select(*KEY).where("product_name <> ''")
-              .union(clean_values(drop_blank_names(typed_archive_lines(archive))).select(*KEY))
-              .union(page_listings(pages).select(*KEY)))
-    names = (listed.groupBy("product_name")
+    names = (all_listings(history, archive, pages).groupBy("product_name")
              .agg(F.countDistinct(DATE).alias("days"), F.min(DATE).alias("first_date"), F.max(DATE).alias("last_date"))
              .withColumn("folded", F.lower(remove_ws("product_name"))))
     groups = (names.groupBy("folded").agg(F.count("*").alias("names"), F.min("product_name").alias("group_name"))

@@ -18,7 +18,10 @@ from scarcity.operators import cleaning as cl
 from scarcity.operators import dashboard as db
 from scarcity.operators import feeds as fd
 from scarcity.operators import history as hi
+from scarcity.operators import misspellings as ms
+from scarcity.operators import revisions as rv
 from scarcity.operators import snapshots as sn
+from scarcity.session import cut_lineage
 from scarcity.sources import tables
 from scarcity.sources.listing_html import extract_listing as _extract_listing
 
@@ -297,3 +300,15 @@ def kept_pages_audit(spark, folder):
 
 def shortage_survival(spark, folder):
     return au.shortage_survival(_h(spark, folder))
+
+
+def history_as_known(spark, folder):
+    return rv.history_as_known(_pages(spark, folder))
+
+
+def alert_revisions(spark, folder):
+    return rv.alert_revisions(cut_lineage(history_as_known(spark, folder)))
+
+
+def misspelled_products(spark, folder):
+    return ms.misspelled_products(au.all_listings(_h(spark, folder), _archive(spark, folder), _pages(spark, folder)))

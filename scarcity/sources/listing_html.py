@@ -257,9 +257,17 @@ def parse_listing(html: str | None, fast: bool = True) -> tuple[bool, list[tuple
 
 
 _PASSTHROUGH = ("page_id", "fetched_on", "url", "fetched_at")
+#: Session setting: over how many tasks pages are spread before they are parsed. Without it they are
+#: parsed where they are read, which suits many files; one large row group would be a single task.
+PARSING_TASKS = "scarcity.parsing.tasks"
 
 
-def _extract_batches(batches):
+def _spread(pages: DataFrame) -> DataFrame:
+    tasks = pages.sparkSession.conf.get(PARSING_TASKS, None)
+    return pages.repartition(int(tasks)) if tasks else pages
+
+
+def _extract_batches(batches, passed_on):
     for batch in batches:
         pages = batch.column("html").to_pylist()
         take, out_ord, out_name, out_status = [], [], [], []
@@ -270,11 +278,11 @@ def _extract_batches(batches):
                 out_name.append(name)
                 out_status.append(status)
         index = pa.array(take, pa.int64())
-        passed = [batch.column(name).take(index) for name in _PASSTHROUGH]
+        passed = [batch.column(name).take(index) for name in passed_on]
         yield pa.RecordBatch.from_arrays(
             passed + [pa.array(out_ord, pa.int64()), pa.array(out_name, pa.string()),
                       pa.array(out_status, pa.string())],
-            names=list(_PASSTHROUGH) + ["row_ord", "product_name", "status"])
+            names=[*passed_on, "row_ord", "product_name", "status"])
 
 
 def _stats_batches(batches):
@@ -291,18 +299,20 @@ def _stats_batches(batches):
             names=kept + ["has_table", "rows_extracted"])
 
 
-def extracted_rows(pages: DataFrame) -> DataFrame:
+def extracted_rows(pages: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Every data row of every page with the page's attributes:
-    ``(page_id, fetched_on, url, fetched_at, row_ord, product_name, status)``.
+    ``(page_id, fetched_on, url, fetched_at, row_ord, product_name, status)``, and the columns of
+    the page named in ``also``.
 
     Pages with null html are filtered in the JVM; the page attributes travel in the same
     Arrow batch as the html, so no join or shuffle is needed to stamp the rows."""
-    source = pages.where(F.col("html").isNotNull()).select(*_PASSTHROUGH, "html")
+    passed_on = (*_PASSTHROUGH, *also)
+    source = pages.where(F.col("html").isNotNull()).select(*passed_on, "html")
     out_schema = T.StructType(
-        [source.schema[name] for name in _PASSTHROUGH]
+        [source.schema[name] for name in passed_on]
         + [T.StructField("row_ord", T.LongType()), T.StructField("product_name", T.StringType()),
            T.StructField("status", T.StringType())])
-    return source.mapInArrow(_extract_batches, out_schema)
+    return _spread(source).mapInArrow(lambda batches: _extract_batches(batches, passed_on), out_schema)
 
 
 def page_stats(pages: DataFrame) -> DataFrame:
@@ -312,7 +322,7 @@ def page_stats(pages: DataFrame) -> DataFrame:
     out_schema = T.StructType(kept + [T.StructField("has_table", T.BooleanType()),
                                       T.StructField("rows_extracted", T.LongType())])
     source = pages.select(*[f.name for f in kept], "html")
-    return source.mapInArrow(_stats_batches, out_schema)
+    return _spread(source).mapInArrow(_stats_batches, out_schema)
 
 
 def extract_listing(pages: DataFrame) -> DataFrame:
