@@ -20,6 +20,7 @@ from scarcity.operators import feeds as fd
 from scarcity.operators import history as hi
 from scarcity.operators import misspellings as ms
 from scarcity.operators import revisions as rv
+from scarcity.operators import risk as ri
 from scarcity.operators import snapshots as sn
 from scarcity.session import cut_lineage
 from scarcity.sources import tables
@@ -312,3 +313,7 @@ def alert_revisions(spark, folder):
 
 def misspelled_products(spark, folder):
     return ms.misspelled_products(au.all_listings(_h(spark, folder), _archive(spark, folder), _pages(spark, folder)))
+
+
+def shortage_risk(spark, folder):
+    return ri.shortage_risk(_h(spark, folder))
