@@ -319,11 +319,13 @@ class ShortageStore:
     def merge_pages(self, rows: DataFrame) -> tuple[DataFrame, list[dt.date]]:
         """Take in snapshot rows with their PAGE_PLACE, of dates that may be stored in part. Per product
         and date the first row in page order stays, whenever its page arrives, as if all pages had been
-        read at once. Returns all rows of the batch's dates, ``new`` ones marked, and the dates that have any."""
+        read at once. Returns all rows of the batch's dates, marked as ``new`` and, where one took a stored row's
+        place, also as ``held``; and the dates that have new ones."""
         days, schema = date_list(rows), T.StructType([*schemas.HISTORY.fields, *PAGE_PLACE.fields])
         history = self._stored(labels.HISTORY_TABLE, schema, "date_scraped", self._base_history())
         held = history.where(F.col("date_scraped").isin(days)).withColumn("new", F.lit(False))
         both = held.unionByName(rows.select(*SNAPSHOT_COLUMNS, *PAGE_PLACE.fieldNames(), F.lit(True).alias("new")), True)
+        both = both.withColumn("held", F.bool_or(~F.col("new")).over(Window.partitionBy(*KEY)))
         merged = cut_lineage(keep_first(both, KEY, (*PAGE_PLACE.fieldNames(), "new")))
         new = merged.where("new")
         reserve = self._reserver(labels.HISTORY_TABLE, history)
@@ -331,7 +333,7 @@ class ShortageStore:
         if reserve.count == 0:
             return merged, []
         # A day is written again only where a new row takes a stored one's place.
-        displaced = date_list(new.join(held.select(*KEY), list(KEY), "left_semi"))
+        displaced = date_list(new.where("held"))
         stay = merged.where(~F.col("new") & F.col("date_scraped").isin(displaced)).select(*filled.columns)
         self.put(labels.HISTORY_TABLE, filled.union(stay), "date_scraped", displaced)
         return merged, date_list(new)

@@ -29,14 +29,15 @@ RUN_LOG = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("date_scraped", T.DateType()),
     T.StructField("loaded_rows", T.LongType()),
+    T.StructField("replaced_rows", T.LongType()),
     T.StructField("alerts_stored", T.LongType()),
     T.StructField("alerts_withdrawn", T.LongType()),
 ])
 
 
 class PageIngestStream:
-    """Pages landing in ``landing`` are loaded into ``store``; a run log of loaded rows and
-    of stored and withdrawn alerts per date and micro-batch is kept in ``<store>/runs``."""
+    """Pages landing in ``landing`` are loaded into ``store``; a run log of loaded and
+    replaced rows and of stored and withdrawn alerts per date and micro-batch is kept in ``<store>/runs``."""
 
     def __init__(self, store: ShortageStore, landing: str, checkpoint: str,
                  max_files_per_trigger: int | None = None):
@@ -50,7 +51,7 @@ class PageIngestStream:
         before = self.store.history()
         with self.store.change():
             merged, changed = self.store.merge_pages(arrived)
-            rows = merged.where("new").select("date_scraped", F.lit("loaded").alias("what"))
+            rows = merged.where("new").select("date_scraped", F.when(F.col("held"), "replaced").otherwise("loaded").alias("what"))
             if changed:
                 days = date_list(merged)
                 after = (before.where(~F.col("date_scraped").isin(days)).select("product_name", "status", "date_scraped")
@@ -66,7 +67,7 @@ class PageIngestStream:
             dates = date_list(arrived)
             seen = self.store.spark.createDataFrame([(d, "seen") for d in dates], "date_scraped date, what string")
             log = rows.union(seen).groupBy("date_scraped").agg(
-                of("loaded", "loaded_rows"), of("added", "alerts_stored"), of("removed", "alerts_withdrawn"))
+                of("loaded", "loaded_rows"), of("replaced", "replaced_rows"), of("added", "alerts_stored"), of("removed", "alerts_withdrawn"))
             used = F.col("date_scraped").isin(dates) | (F.col("alerts_stored") + F.col("alerts_withdrawn") > 0)
             self.store.put("runs", cut_lineage(log.where(used).withColumn("batch_id", F.lit(batch_id).cast("long"))), "date_scraped")
 
