@@ -48,7 +48,8 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), ceiling: int
     copies``, with ``size`` in words.
 
     Null and blank texts have size 0; a null source is a source of its own. Of ``OFFSETS``
-    random offsets per source, the one whose copies come nearest to the target is added. The
+    random offsets per source, the one whose copies come nearest to the target is added. Since it
+    is chosen, a document's copies are its expected ones only nearly, not exactly, over many seeds. The
     same table and seed give the same mix, however the rows are partitioned. Repeated rows
     count as documents of their own."""
     sized = cut_lineage(documents.select(
