@@ -21,7 +21,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that are near copies of each other, the one with the smallest doc_id."""
+    """Of documents that are near copies of each other, the one with the smallest doc_id. Repeated
+    rows of that doc_id all stay."""
     copies = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
