@@ -35,6 +35,7 @@ class PageTree(HTMLParser):
         self.own, self.linked = [0], [0]
         self.blocks: list[tuple[int, list[str]]] = []
         self.open: list[tuple[str, int]] = [("page", 0)]  # tag, and the block element it is or is in
+        self.depths: dict[str, list[int]] = {}  # where in ``open`` each tag stands
         self.hidden = self.links = 0
         self.broken = True
         self.feed(html or "")
@@ -65,6 +66,7 @@ class PageTree(HTMLParser):
             self.own.append(0)
             self.linked.append(0)
             self.broken = True
+        self.depths.setdefault(tag, []).append(len(self.open))
         self.open.append((tag, at))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -74,21 +76,20 @@ class PageTree(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID:
-            self._end({tag}, {"page"})
+            self._end({tag}, set())
 
     def _end(self, tags: set[str], barriers: set[str]) -> None:
         """Close open elements up to the innermost of ``tags``, if no barrier comes first."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            name = self.open[depth][0]
-            if name in tags:
-                for closed, _ in self.open[depth:]:
-                    self.hidden -= closed in HIDDEN
-                    self.links -= closed == "a"
-                    self.broken |= closed not in INLINE and closed not in HIDDEN
-                del self.open[depth:]
-                return
-            if name in barriers:
-                return
+        depth, barrier = (max((self.depths[t][-1] for t in some if self.depths.get(t)), default=0)
+                          for some in (tags, barriers))
+        if depth <= barrier:
+            return
+        for closed, _ in self.open[depth:]:
+            self.depths[closed].pop()
+            self.hidden -= closed in HIDDEN
+            self.links -= closed == "a"
+            self.broken |= closed not in INLINE and closed not in HIDDEN
+        del self.open[depth:]
 
     def handle_data(self, data: str) -> None:
         if self.hidden:
