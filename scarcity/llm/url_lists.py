@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scarcity.session import cut_lineage
+
 ENTRY_COPIES = 8
+MOST_BROADCAST_BYTES = 64 * 2 ** 20
 AUTHORITY = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 PATH = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*/([^?#]*)"
 
@@ -29,18 +32,22 @@ def validity(entries: DataFrame) -> DataFrame:
             .select("list_name", "verdict", "pattern", F.col("listed_at").alias("valid_from"), "valid_to"))
 
 
-def url_patterns(url: Column) -> Column:
-    """All patterns that cover a URL: its host, every parent domain, and the host with every
-    leading part of the path (``a.b.org``, ``b.org``, ``org``, ``a.b.org/x``, ``a.b.org/x/y``)."""
+def url_patterns(url: Column, labels: list[int], steps: list[int]) -> Column:
+    """The patterns that cover a URL: its host and every parent domain, and the host with every leading
+    part of the path (``a.b.org``, ``b.org``, ``org``, ``a.b.org/x``, ``a.b.org/x/y``).
+
+    Only domains of as many labels as ``labels`` names and paths of as many steps as ``steps`` names are
+    given, so that a long URL has no more patterns than lists can hold."""
     host = F.lower(F.regexp_extract(url, AUTHORITY, 1))
-    labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                          lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    steps = F.filter(F.split(F.lower(F.regexp_extract(url, PATH, 1)), "/"), lambda s: s != "")
-    paths = F.when(F.size(steps) > 0, F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(steps), F.lit(1))),
-        lambda i: F.concat_ws("/", host, F.slice(steps, 1, i))))
-    return F.when(host != "", F.array_distinct(F.concat(domains, F.coalesce(paths, F.array().cast("array<string>")))))
+    names = F.split(host, r"\.")
+    path = F.filter(F.split(F.lower(F.regexp_extract(url, PATH, 1)), "/"), lambda s: s != "")
+
+    def up_to(counts: list[int], most: Column) -> Column:
+        return F.filter(F.array(*map(F.lit, sorted(counts))).cast("array<int>"), lambda n: n <= most)
+
+    domains = F.transform(up_to(labels, F.size(names)), lambda n: F.array_join(F.slice(names, -n, n), "."))
+    paths = F.transform(up_to(steps, F.size(path)), lambda n: F.concat_ws("/", host, F.slice(path, 1, n)))
+    return F.when(host != "", F.concat(domains, paths))
 
 
 def judge(captures: DataFrame, entries: DataFrame, key: str = "capture_id") -> DataFrame:
@@ -48,12 +55,23 @@ def judge(captures: DataFrame, entries: DataFrame, key: str = "capture_id") -> D
     ``pattern``, and the names of all ``lists`` that had an active entry for it.
 
     The longest active pattern decides, and at equal length ``allow`` wins over ``block``.
-    A capture without a matching entry, a host or a fetch time is not blocked."""
-    copies = F.lit(ENTRY_COPIES)
+    A capture without a matching entry, a host or a fetch time is not blocked.
+
+    Lists of up to MOST_BROADCAST_BYTES are sent to the captures, larger ones joined by a shuffle."""
+    listed = cut_lineage(validity(entries))
+    slashes = F.size(F.split("pattern", "/")) - 1
+    lists = listed.agg(
+        F.sum(F.octet_length("pattern") + F.coalesce(F.octet_length("list_name"), F.lit(0)) + 64).alias("bytes"),
+        F.collect_set(F.when(slashes == 0, F.size(F.split("pattern", r"\.")))).alias("labels"),
+        F.collect_set(F.when(slashes > 0, slashes)).alias("steps")).first()
+    small = (lists["bytes"] or 0) <= MOST_BROADCAST_BYTES
     # A host may hold a third of all captures: its entries are copied and its captures dealt out.
-    listed = (validity(entries).withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))))
+    copies = F.lit(1 if small else ENTRY_COPIES)
+    listed = listed.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    if small:
+        listed = F.broadcast(listed)
     looked_up = (captures.select(key, "url", "fetched_at",
-                                 F.explode_outer(url_patterns(F.col("url"))).alias("pattern"))
+                                 F.explode_outer(url_patterns(F.col("url"), lists["labels"], lists["steps"])).alias("pattern"))
                  .withColumn("copy", F.pmod(F.xxhash64(key, "url"), copies).cast("int")))
     at = looked_up["fetched_at"]
     active = ((looked_up["pattern"] == listed["pattern"]) & (looked_up["copy"] == listed["copy"])
