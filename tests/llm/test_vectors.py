@@ -66,6 +66,24 @@ def test_near_duplicate_vectors(spark, rows, monkeypatch):
     assert spherical_caps.near_duplicates(spark.createDataFrame([], VECTORS)).count() == 0
 
 
+def test_different_vectors_with_one_key_stay_single_rows(spark):
+    values = [(1, [1.0, 0.0, 0.0]), (1, [0.0, 1.0, 0.0]), (2, [0.0, 2.0, 0.01]), (None, [0.0, 1.0, 0.0]), (3, [0.0, 0.0, 1.0])]
+    out = spherical_caps.near_duplicates(spark.createDataFrame([(i, v, 1, "x") for i, v in values], VECTORS)).collect()
+    assert sorted(map(tuple, out), key=str) == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (None, 0, None, True)]
+
+
+@pytest.mark.parametrize("table_rows", [500, 20_000, 500_000])
+def test_close_vectors_share_caps_that_stay_small(table_rows):
+    chance = np.random.default_rng(2)
+    one, side = (spherical_caps.unit_vectors(chance.normal(size=(1000, 64))) for _ in range(2))
+    side = spherical_caps.unit_vectors(side - (side * one).sum(axis=1, keepdims=True) * one)
+    words = spherical_caps.words_for(table_rows)
+    pairs = list(zip(spherical_caps.caps(one, words), spherical_caps.caps(0.95 * one + np.sqrt(1 - 0.95 ** 2) * side, words)))
+    assert np.mean([np.isin(a, b).any() for a, b in pairs]) >= 0.99
+    held = np.mean([len(a) for a, _ in pairs])
+    assert held * table_rows / (spherical_caps.TURNS * words ** 2) <= 2 * spherical_caps.ROWS_PER_CAP
+
+
 def test_components_of_hubs_chains_and_loops(spark, monkeypatch):
     monkeypatch.setattr(components, "HUB_SHARE", 10)
     edges = [(500, i) for i in range(1000, 1200)] + [(i, i + 1) for i in range(30)] + [(77, 77), (1100, 600), (600, 601), (None, 3)]

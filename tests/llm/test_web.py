@@ -1,8 +1,10 @@
 """URL lists and main text on made-up captures and pages."""
 
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from scarcity.llm import main_text, url_lists
 from scarcity.llm.page_tree import PageTree
@@ -39,6 +41,48 @@ def test_no_lists_and_no_captures(spark):
     assert judged(spark, [], [("spam", "block", "a.org", "add", day(1))]) == []
 
 
+@pytest.mark.parametrize("most_broadcast", [url_lists.MOST_BROADCAST_BYTES, 0])
+def test_verdicts_equal_a_plain_search(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(url_lists, "MOST_BROADCAST_BYTES", most_broadcast)
+    chance = random.Random(4)
+
+    def host():
+        return ".".join(chance.choices("ab", k=chance.randint(1, 3)) + ["org"])
+
+    def path():
+        return "".join("/" + s for s in chance.choices("xy", k=chance.randint(0, 3)))
+
+    captures = [(f"http://{host()}{path()}", day(chance.randint(1, 28))) for _ in range(300)]
+    entries = [(chance.choice(["one", "two"]), chance.choice(["block", "allow"]), host() + path(),
+                chance.choice(["add", "add", "remove"]), day(chance.randint(1, 28))) for _ in range(150)]
+
+    def plain(url, at):
+        place = url.removeprefix("http://")
+        active = set()
+        for name, verdict, pattern, *_ in entries:
+            changes = [(when, action) for n, v, p, action, when in entries if (n, v, p) == (name, verdict, pattern) and when <= at]
+            covers = f"{place}/".startswith(pattern + "/") or "/" not in pattern and place.split("/")[0].endswith("." + pattern)
+            if covers and changes and max(changes)[1] == "add":
+                active.add((len(pattern), verdict == "allow", pattern, name))
+        by = max(active, default=(0, True, None))
+        return not by[1], by[2], sorted({a[3] for a in active})
+
+    assert judged(spark, captures, entries) == [plain(*c) for c in captures]
+
+
+def test_a_long_url_has_only_patterns_that_lists_can_hold(spark):
+    url = "http://" + "a." * 20000 + "org" + "/x" * 200000
+    patterns = url_lists.url_patterns(F.lit(url), [1, 2, 50000], [1, 3, 500000])
+    found = spark.range(1).select(F.transform(patterns, lambda p: F.right(p, F.lit(9)))).first()[0]
+    assert found == ["org", "a.org", "a.a.org/x", "org/x/x/x"]
+
+
+def test_deeply_nested_pages_take_linear_time():
+    """Half a million open elements: minutes at least if every tag looked through all of them."""
+    tree = PageTree("<div>" * 500_000 + "deep<p>end</p>")
+    assert [text for _, text in tree.blocks] == ["deep", "end"]
+
+
 def test_blocks_of_a_page():
     html = ("<title>t</title><body>one <b>bold</b>\n &amp; <i>more<br>text</i><p>two<p>three<script>var a='<p>';</script>"
             "<ul><li>x<li>y</ul><style>p{}</style><select><option>no</select><div><div> </div>z")
