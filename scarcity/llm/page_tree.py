@@ -80,9 +80,8 @@ class PageTree(HTMLParser):
 
     def _end(self, tags: set[str], barriers: set[str]) -> None:
         """Close open elements up to the innermost of ``tags``, if no barrier comes first."""
-        depth, barrier = (max((self.depths[t][-1] for t in some if self.depths.get(t)), default=0)
-                          for some in (tags, barriers))
-        if depth <= barrier:
+        depth = self._innermost(tags)
+        if not depth or self._innermost(barriers) > depth:
             return
         for closed, _ in self.open[depth:]:
             self.depths[closed].pop()
@@ -91,6 +90,14 @@ class PageTree(HTMLParser):
             self.broken |= closed not in INLINE and closed not in HIDDEN
         del self.open[depth:]
 
+    def _innermost(self, tags: set[str]) -> int:
+        """Depth of the innermost open element of ``tags``, 0 if none is open."""
+        depth = 0
+        for tag in tags:
+            if (at := self.depths.get(tag)) and at[-1] > depth:
+                depth = at[-1]
+        return depth
+
     def handle_data(self, data: str) -> None:
         if self.hidden:
             return
