@@ -90,6 +90,27 @@ def test_blocks_of_a_large_bucket_lose_no_link(spark, monkeypatch):
     assert reached == set(chain)
 
 
+def test_source_targets_equal_repeated_sharing(spark):
+    """Targets found in one pass equal those of sharing the excess again until no source is above its ceiling."""
+    chance = random.Random(9)
+    for count in (1, 2, 7, 12):
+        sizes = {f"s{i:02}": chance.choice([0, 1, 10, 1000, 100_000]) for i in range(count)}
+        rows = [(source, size) for source, size in sizes.items()] + [(None, 50), (None, 7)]
+        got = {r.source: r.target for r in mixing.source_targets(spark.createDataFrame(rows, "source string, size long")).collect()}
+        sizes[None] = 57
+        weights = {source: 1 + i % 3 for i, source in enumerate(sizes)}
+        full, left = set(), sum(sizes.values())
+        while True:
+            share = sum(w for s, w in weights.items() if s not in full)
+            want = {s: 3 * sizes[s] if s in full else left * w / share for s, w in weights.items()}
+            above = {s for s in want if s not in full and want[s] > 3 * sizes[s]}
+            if not above:
+                break
+            full |= above
+            left -= sum(3 * sizes[s] for s in above)
+        assert got == pytest.approx(want)
+
+
 def test_mix_comes_near_its_targets(spark):
     sizes = [(i, " ".join("w" * (i % 97 + 1)), None, "hot" if i % 3 else ("b", "tiny", None)[i // 3 % 3 if i < 900 else 0])
              for i in range(3000)]
