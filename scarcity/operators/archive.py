@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scarcity.functions import duckdb_sql as S
 
 from scarcity import labels
-from scarcity.functions import file_date_from_name
+from scarcity.functions import file_date_from_name, parse_iso_date
 from scarcity.operators.cleaning import (
     ARCHIVE_ORDER,
     KEY,
@@ -135,16 +135,21 @@ def approx_distinct_products_per_date(archive: DataFrame, rsd: float = 0.01) ->
 
 def archive_vs_history_diff(archive: DataFrame, history: DataFrame) -> DataFrame:
     """Products added, removed or with a different status set, for dates held by both the
-    archive's snapshot rows and the history."""
-    a = archive_snapshot_rows(archive).select(*KEY, F.col("status").alias("archive_status"))
-    common = F.broadcast(a.select(DATE).distinct().join(stored_dates(history), DATE))
+    archive's snapshot rows and the history. Only lines of stored dates are cleaned; a valid line always
+    gives its date a snapshot row, so the common dates are known before that."""
+    stored = F.broadcast(stored_dates(history).select(F.col(DATE).alias("stored_on")))
+    lines = latest_delivery_lines(archive)
+    lines = (lines.where(quarantine_reason(lines).isNull())
+                  .join(stored, parse_iso_date("date_scraped") == F.col("stored_on"), "left_semi"))
+    a = snapshot_rows_from_lines(lines).select(*KEY, F.col("status").alias("archive_status"))
+    common = F.broadcast(typed_archive_lines(lines).select(DATE).distinct())
     h = (history.join(common, DATE, "left_semi")
                 .groupBy(*KEY)
                 .agg(F.min("status").alias("history_status"),
                      F.max("status").alias("_h_max"),
                      F.max(F.col("status").isNull().cast("int")).alias("_h_null"),
                      F.lit(True).alias("_in_h")))
-    a = a.join(common, DATE, "left_semi").withColumn("_in_a", F.lit(True))
+    a = a.withColumn("_in_a", F.lit(True))
     both = a.join(h, list(KEY), "full_outer")
     same_set = (F.when(F.col("archive_status").isNull(),
                        (F.col("_h_null") == 1) & F.col("history_status").isNull())
