@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scarcity.functions import remove_ws
+from scarcity.functions import clean_name, remove_ws
 from scarcity.operators.cleaning import KEY, clean_values, drop_blank_names, typed_archive_lines
 from scarcity.operators.history import resolution_times
 from scarcity.operators.snapshots import DATE, stored_dates
@@ -17,11 +17,20 @@ def page_listings(pages: DataFrame) -> DataFrame:
     return clean_values(drop_blank_names(extract_listing(pages)))
 
 
+def _cleaned_once(listed: DataFrame) -> DataFrame:
+    """The distinct cleaned names and dates of raw listings. Each spelling is cleaned once, however many rows
+    have it; it holds at most one date per day of the calendar."""
+    # The spelling is an aggregate, so that no filter on names is moved to the rows before it.
+    spellings = listed.groupBy("product_name").agg(F.any_value("product_name").alias("spelling"), F.collect_set(DATE).alias("dates"))
+    return (drop_blank_names(spellings, "spelling")
+            .select(clean_name("spelling").alias("product_name"), F.explode_outer("dates").alias(DATE)))
+
+
 def all_listings(history: DataFrame, archive: DataFrame, pages: DataFrame) -> DataFrame:
-    """``(product_name, date_scraped)`` of every row stored, archived or listed on a page, repeats included."""
+    """``(product_name, date_scraped)`` of all rows stored, archived or listed on a page; a pair may repeat."""
     return (history.select(*KEY).where("product_name <> ''")
-            .union(clean_values(drop_blank_names(typed_archive_lines(archive))).select(*KEY))
-            .union(page_listings(pages).select(*KEY)))
+            .union(_cleaned_once(typed_archive_lines(archive)))
+            .union(_cleaned_once(extract_listing(pages))))
 
 
 def split_product_names(history: DataFrame, archive: DataFrame, pages: DataFrame) -> DataFrame:

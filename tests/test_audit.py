@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from scarcity.operators.audit import _cleaned_once
 from scarcity import schemas
 from scarcity.operators import audit
 from tests.test_recovery import A, R, T0, archive, page
@@ -41,3 +42,10 @@ def test_shortage_survival(spark):
     out = [tuple(r) for r in audit.shortage_survival(history(spark, rows)).orderBy("days").collect()]
     assert [o[:3] for o in out] == [(2, 3, 1), (4, 1, 1)]
     assert abs(out[0][3] - 2 / 3) < 1e-12 and out[1][3] == 0
+
+
+def test_spellings_are_cleaned_once(spark):
+    day = dt.date(2025, 5, 6)
+    rows = [(" alpha", day)] * 3 + [(" alpha", None), ("beta", None), (" ", day), (None, day)]
+    found = _cleaned_once(spark.createDataFrame(rows, "product_name string, date_scraped date")).collect()
+    assert sorted(map(tuple, found)) == [("Alpha", day), ("Beta", None)]
