@@ -18,10 +18,19 @@ from scarcity import labels
 # information separators U+001C to U+001F.
 _WS = r"[\p{IsWhite_Space}\x{1c}-\x{1f}]"
 _STRIP_PATTERN = rf"\A{_WS}+|{_WS}+\z"
+# Texts that begin and end with visible ASCII have nothing to strip; one look is cheaper than a replacement.
+_STRIPPED = r"(?s)\A[!-~].*+(?<=[!-~])\z"
 
 # Cased letters: the Lowercase, Uppercase and Titlecase properties ('º' is Lowercase).
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _CASED_RUNS = rf"[{_CASED}]+|[^{_CASED}]+"
+# ASCII in title case already, as most names are.
+_OTHER = r"[ -@\[-`{-~]"
+_TITLED = rf"\A{_OTHER}*+(?:[A-Z][a-z]*+(?:{_OTHER}++|\z))*+\z"
+# Printable ASCII, and in it the places where a word starts without a space before it.
+_PRINTABLE = r"\A[ -~]*+\z"
+_INNER_START = r"(?<=[!-@\[-`{-~])(?=[A-Za-z])"
+_MARK = "\n "
 
 # The older status label, unless it is already the start of the current one.
 _OLD_RESOLVED_PATTERN = rf"{labels.OLD_RESOLVED}(?! Shortage)"
@@ -36,7 +45,8 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space, like Python's ``str.strip()``."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    col = _col(c)
+    return F.when(col.rlike(_STRIPPED), col).otherwise(F.regexp_replace(col, _STRIP_PATTERN, ""))
 
 
 def remove_ws(c: Column | str) -> Column:
@@ -50,9 +60,17 @@ def title_case(c: Column | str) -> Column:
 
     The string is cut into alternating runs of cased and uncased characters, and
     ``initcap`` is applied to each run; a run holds no space, so ``initcap`` treats it as
-    one word with full Unicode mappings ('ß' becomes 'Ss')."""
-    runs = F.regexp_extract_all(_col(c), F.lit(_CASED_RUNS), 0)
-    return F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
+    one word with full Unicode mappings ('ß' becomes 'Ss').
+
+    Printable ASCII needs no runs, which cost several times as much. It often is in title case
+    already; else a mark with a space is set where a word starts inside another, and removed
+    after ``initcap``."""
+    col = _col(c)
+    runs = F.regexp_extract_all(col, F.lit(_CASED_RUNS), 0)
+    marked = F.initcap(F.regexp_replace(col, _INNER_START, _MARK))
+    return (F.when(col.rlike(_TITLED), col)
+             .when(col.rlike(_PRINTABLE), F.replace(marked, F.lit(_MARK), F.lit("")))
+             .otherwise(F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")))
 
 
 def clean_name(c: Column | str) -> Column:

@@ -35,6 +35,13 @@ def test_clean_name_matches_python(spark, values):
     assert run(spark, values, clean_name) == [v.strip().title() for v in values]
 
 
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet="abzABZ019 -'(@[`{~", max_size=12), min_size=1, max_size=200))
+def test_ascii_names_match_python(spark, values):
+    titled = [v.title() for v in values]
+    assert run(spark, values + titled, clean_name) == [v.strip().title() for v in values + titled]
+
+
 def test_clean_name_is_idempotent(spark):
     values = ["  tc-99m vial ", "ß-straße", "o'brel 1ºa", "ÑORAL   x"]
     once = run(spark, values, clean_name)
