@@ -9,6 +9,7 @@ from scarcity.functions import clean_name, remove_ws
 from scarcity.operators.cleaning import KEY, clean_values, drop_blank_names, typed_archive_lines
 from scarcity.operators.history import resolution_times
 from scarcity.operators.snapshots import DATE, stored_dates
+from scarcity.session import cut_lineage
 from scarcity.sources.listing_html import extract_listing
 
 
@@ -33,6 +34,14 @@ def all_listings(history: DataFrame, archive: DataFrame, pages: DataFrame) -> Da
             .union(_cleaned_once(extract_listing(pages))))
 
 
+def listings_as_written(history: DataFrame, archive: DataFrame, pages: DataFrame) -> DataFrame:
+    """The same rows with names as they were written: ``product_name, date_scraped, raw``, where ``raw`` names are
+    yet to be cleaned. Pages are parsed once, however often the rows are read."""
+    return (history.select(*KEY, F.lit(False).alias("raw"))
+            .union(typed_archive_lines(archive).select(*KEY, F.lit(True)))
+            .union(cut_lineage(extract_listing(pages).select(*KEY)).select(*KEY, F.lit(True))))
+
+
 def split_product_names(history: DataFrame, archive: DataFrame, pages: DataFrame) -> DataFrame:
     """Names of products that are tracked under several names, which differ only in white space or
     case: ``product_name, group_name, days, first_date, last_date``, where ``group_name`` is the

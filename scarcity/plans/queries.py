@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scarcity import schemas
+from scarcity.functions import clean_name
 from scarcity.operators import alerts as al
 from scarcity.operators import archive as ar
 from scarcity.operators import audit as au
@@ -312,7 +314,8 @@ def alert_revisions(spark, folder):
 
 
 def misspelled_products(spark, folder):
-    return ms.misspelled_products(au.all_listings(_h(spark, folder), _archive(spark, folder), _pages(spark, folder)))
+    listed = au.listings_as_written(_h(spark, folder), _archive(spark, folder), _pages(spark, folder))
+    return ms.misspelled_products(listed, name=F.when(F.col("raw"), clean_name("product_name")).otherwise(F.col("product_name")))
 
 
 def shortage_risk(spark, folder):

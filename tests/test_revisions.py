@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from scarcity import schemas
 from scarcity.operators.misspellings import misspelled_products
 from scarcity.operators.revisions import alert_revisions, history_as_known
@@ -111,3 +113,20 @@ def test_misspelled_names_equal_all_pairs(spark):
                 want.add((min(a_names), min(b_names), plain_edits(a, b), *(len(d - {None}) for d in (a_days, b_days, a_days & b_days))))
     out = misspelled_products(spark.createDataFrame(listed, "product_name string, date_scraped date"))
     assert {tuple(r) for r in out.collect()} == want and len(want) == out.count() > 8
+
+
+def test_names_are_made_once_per_spelling(spark):
+    """A product's days are those of all its spellings, whose names are made of the spellings alone."""
+    listed = [("alpha vial", D(2025, 1, d % 20 + 1), True) for d in range(200)] + [("ALPHA  VIAL", D(2025, 1, 30), True), (" ", D(2025, 1, 1), True),
+              ("Alpa Vial", D(2025, 1, 3), False), ("Alpa Vial", None, False), ("Alpa Vial", D(2025, 2, 1), False), (None, None, True)]
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def cleaned(name):
+        made.add(1)
+        return name and name.strip().title()
+
+    name = F.when(F.col("raw"), cleaned("product_name")).otherwise(F.col("product_name"))
+    out = misspelled_products(spark.createDataFrame(listed, "product_name string, date_scraped date, raw boolean"), name=name)
+    assert [tuple(r) for r in out.collect()] == [("Alpa Vial", "Alpha  Vial", 1, 2, 21, 1)]
+    assert made.value <= 5
