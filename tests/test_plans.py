@@ -54,7 +54,7 @@ def test_no_python_outside_page_parsing(spark, small):
                cl.clean_snapshot(tables.archive_lines(spark, small))):
         text = plan(df)
         assert "Python" not in text and "ArrowEval" not in text
-    assert "MapInArrow" in plan(pages_to_snapshots(tables.listing_pages(spark, small)))
+    assert "FlatMapGroupsInArrow" in plan(pages_to_snapshots(tables.listing_pages(spark, small)))
 
 
 def test_alert_calendar_is_broadcast(spark, small):
