@@ -17,6 +17,7 @@ from scarcity import labels
 # Characters Python's str.strip() removes: the Unicode White_Space property plus the
 # information separators U+001C to U+001F.
 _WS = r"[\p{IsWhite_Space}\x{1c}-\x{1f}]"
+_VISIBLE = r"[^\p{IsWhite_Space}\x{1c}-\x{1f}]"
 _STRIP_PATTERN = rf"\A{_WS}+|{_WS}+\z"
 # Texts that begin and end with visible ASCII have nothing to strip; one look is cheaper than a replacement.
 _STRIPPED = r"(?s)\A[!-~].*+(?<=[!-~])\z"
@@ -93,7 +94,7 @@ def clean_status(c: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     """True when a name is null, empty, or only white space."""
     col = _col(c)
-    return col.isNull() | (strip_ws(col) == "")
+    return col.isNull() | ~col.rlike(_VISIBLE)
 
 
 def parse_iso_date(c: Column | str) -> Column:

@@ -35,18 +35,25 @@ def with_file_identity(archive: DataFrame) -> DataFrame:
     })
 
 
-def latest_delivery_lines(archive: DataFrame) -> DataFrame:
-    """Lines of the latest delivery of each feed and file date, exact repeats once.
+def lines_of_latest_deliveries(archive: DataFrame) -> DataFrame:
+    """Lines of the latest delivery of each feed and file date, exact repeats kept, with ``feed_id``
+    and ``file_date``.
 
     A delivery is a distinct ``(file_name, ingested_at)``; per feed and file date the one
     with the greatest ``ingested_at`` wins, ties to the smaller file name. Deliveries are
-    one row per file, so the semi-join back to the lines is small on one side; adaptive
-    execution broadcasts it when its measured size allows."""
+    one row per file. They are broadcast, so the lines are not shuffled to find their delivery, and
+    file names are taken apart once per file."""
     deliveries = with_file_identity(archive.select("file_name", "ingested_at").distinct())
     w = Window.partitionBy("feed_id", "file_date").orderBy(F.desc("ingested_at"), "file_name")
     chosen = (deliveries.withColumn("_rank", F.row_number().over(w))
-                        .where(F.col("_rank") == 1).select("file_name", "ingested_at"))
-    return with_file_identity(distinct_lines(archive.join(chosen, ["file_name", "ingested_at"], "left_semi")))
+                        .where(F.col("_rank") == 1).drop("_rank"))
+    return (archive.join(F.broadcast(chosen), ["file_name", "ingested_at"])
+                   .select(*archive.columns, "feed_id", "file_date"))
+
+
+def latest_delivery_lines(archive: DataFrame) -> DataFrame:
+    """As :func:`lines_of_latest_deliveries`, exact repeats once."""
+    return distinct_lines(lines_of_latest_deliveries(archive))
 
 
 def snapshot_rows_from_lines(lines: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ from scarcity.functions import (
     file_date_from_name,
     is_blank,
     parse_iso_date,
+    strip_ws,
+    title_case,
 )
 
 KEY = ("product_name", "date_scraped")
@@ -47,9 +49,12 @@ def drop_blank_names(df: DataFrame, column: str = "product_name") -> DataFrame:
 
 
 def clean_values(df: DataFrame) -> DataFrame:
-    """Clean ``product_name`` and ``status`` in place."""
-    return df.withColumns({"product_name": clean_name("product_name"),
-                           "status": clean_status("status")})
+    """Clean ``product_name`` and ``status`` in place.
+
+    Names are stripped in a step of their own: title-casing looks at its text several times, and would
+    strip it anew each time."""
+    return (df.withColumn("product_name", strip_ws("product_name"))
+              .withColumns({"product_name": title_case("product_name"), "status": clean_status("status")}))
 
 
 def clean_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -125,11 +130,16 @@ def distinct_lines(archive: DataFrame) -> DataFrame:
 
 def quarantine_reason(archive: DataFrame) -> Column:
     """Why an archive line cannot be loaded, or null: the first failing check among a bad
-    date, a date that differs from the file's date, and a blank name."""
+    date, a date that differs from the file's date, and a blank name. The file's date is taken from
+    the column ``file_date`` if there is one, else from the file name."""
     parsed = parse_iso_date("date_scraped")
-    return (F.when(parsed.isNull(), F.lit(BAD_DATE))
-             .when(parsed != file_date_from_name("file_name"), F.lit(DATE_MISMATCH))
-             .when(is_blank("product_name"), F.lit(BLANK_NAME)))
+    file_date = F.col("file_date") if "file_date" in archive.columns else file_date_from_name("file_name")
+    blank = F.when(is_blank("product_name"), F.lit(BLANK_NAME))
+    # Nearly every line carries its file's date, and comparing texts is cheaper than parsing.
+    return (F.when(F.col("date_scraped") == file_date.cast("string"), blank)
+             .when(parsed.isNull(), F.lit(BAD_DATE))
+             .when(parsed != file_date, F.lit(DATE_MISMATCH))
+             .otherwise(blank))
 
 
 def validate_archive_rows(archive: DataFrame) -> DataFrame:

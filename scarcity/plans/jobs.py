@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scarcity import labels
+from scarcity.functions import parse_iso_date
 from scarcity.operators.alerts import detect_alerts, detect_alerts_all_dates
-from scarcity.operators.archive import latest_delivery_lines, snapshot_rows_from_lines, with_file_identity
-from scarcity.operators.cleaning import quarantine_reason, typed_archive_lines
+from scarcity.operators.archive import lines_of_latest_deliveries, snapshot_rows_from_lines, with_file_identity
+from scarcity.operators.cleaning import KEY, LINE_KEY, clean_values, distinct_lines, quarantine_reason, typed_archive_lines
 from scarcity.operators.cleaning import validate_archive_rows as _validate
 from scarcity.operators.feeds import pages_to_snapshots as _pages_to_snapshots
 from scarcity.operators.snapshots import stored_dates
@@ -74,18 +75,25 @@ def backfill_archive_on(store: ShortageStore, archive: DataFrame,
     inserted for dates the history does not hold. Dates in ``reload`` are replaced whether or not
     the history holds them. Returns per file date the lines, the
     quarantined lines, the snapshot rows and the inserted rows. A rerun inserts nothing."""
-    lines = latest_delivery_lines(archive)
-    lines = cut_lineage(lines.withColumn("reason", quarantine_reason(lines)))
-    store.write_quarantine(lines.where(F.col("reason").isNotNull())
-                                .select("file_name", "line_no", "ingested_at", "reason", "file_date"))
-    snapshot = cut_lineage(snapshot_rows_from_lines(lines.where(F.col("reason").isNull())))
-    again = F.col("date_scraped").isin(reload or [])
-    inserted = store.append_snapshots(snapshot.where(~again))
+    # Exact repeats never change which line is first, so they are only removed where lines are counted or kept.
+    lines = lines_of_latest_deliveries(archive)
+    lines = lines.withColumn("reason", quarantine_reason(lines))
+    store.write_quarantine(distinct_lines(lines.where(F.col("reason").isNotNull()))
+                           .select("file_name", "line_no", "ingested_at", "reason", "file_date"))
+    valid = lines.where(F.col("reason").isNull())
+    day = parse_iso_date("date_scraped")
+    again = day.isin(reload or [])
+    # Lines of dates that are stored already are left out before their names are cleaned.
+    held = F.broadcast(stored_dates(store.history()).select(F.col("date_scraped").alias("stored_on")))
+    fresh = valid.where(~again).join(held, day == F.col("stored_on"), "left_anti")
+    inserted = store.append_snapshots(snapshot_rows_from_lines(fresh))
     if reload:
-        inserted = inserted.unionByName(store.reload_dates(snapshot.where(again)))
-    per_file = lines.groupBy(F.col("file_date").alias("date_scraped")).agg(
-        F.count("*").alias("lines"), F.count_if(F.col("reason").isNotNull()).alias("quarantined"))
-    kept = snapshot.groupBy("date_scraped").agg(F.count("*").alias("snapshot_rows"))
+        inserted = inserted.unionByName(store.reload_dates(snapshot_rows_from_lines(valid.where(again))))
+    per_file = (lines.groupBy(F.col("file_date").alias("date_scraped"), *LINE_KEY)
+                .agg(F.max(F.col("reason").isNotNull()).alias("bad"))
+                .groupBy("date_scraped").agg(F.count("*").alias("lines"), F.count_if("bad").alias("quarantined")))
+    kept = (clean_values(typed_archive_lines(valid)).select(*KEY).distinct()
+            .groupBy("date_scraped").agg(F.count("*").alias("snapshot_rows")))
     added = inserted.groupBy("date_scraped").agg(F.count("*").alias("inserted_rows"))
     # All three are one row per date.
     return (per_file.join(kept, "date_scraped", "left").join(added, "date_scraped", "left")

@@ -4,6 +4,8 @@ import datetime as dt
 
 from scarcity import schemas
 from scarcity.operators import archive as ar
+from scarcity.plans.jobs import backfill_archive_on
+from scarcity.plans.store import ShortageStore
 
 A, R = "Currently in Shortage", "Resolved Shortage"
 
@@ -35,3 +37,15 @@ def test_latest_delivery_wins_ties_to_smaller_name(spark):
     kept = ar.latest_delivery_lines(lines(spark, rows)).collect()
     # "... (1).csv" sorts before "....csv": a space precedes a dot.
     assert [r.product_name for r in kept] == ["one"]
+
+
+def test_backfill_counts_repeated_lines_once(spark, tmp_path):
+    t = dt.datetime(2025, 5, 6, 9)
+    rows = feed_file(1, "2025-05-06", t, [("alpha", A), ("ALPHA", R), (" ", A)])
+    store = ShortageStore(spark, str(tmp_path))
+    first = backfill_archive_on(store, lines(spark, rows + rows)).collect()
+    assert [tuple(r) for r in first] == [(dt.date(2025, 5, 6), 3, 1, 1, 1)]
+    assert store.quarantine().count() == 1
+    again = backfill_archive_on(store, lines(spark, rows)).collect()
+    assert [tuple(r) for r in again] == [(dt.date(2025, 5, 6), 3, 1, 1, 0)]
+    assert [(r.product_name, r.status) for r in store.history().collect()] == [("Alpha", A)]

@@ -5,6 +5,7 @@ import os
 import re
 
 from scarcity.operators import alerts as al
+from scarcity.operators import archive as ar
 from scarcity.operators import cleaning as cl
 from scarcity.operators import history as hi
 from scarcity.operators import snapshots as sn
@@ -21,6 +22,21 @@ def test_keep_first_limits_before_the_shuffle(spark, small):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def test_names_are_stripped_once(spark, small):
+    text = plan(cl.clean_values(tables.archive_lines(spark, small)))
+    # Once for the name and once for the status.
+    assert text.count(r"(?<=[!-~])") == 2
+
+
+def test_archive_lines_find_their_delivery_without_a_shuffle(spark, small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many files
+    try:
+        text = plan(ar.lines_of_latest_deliveries(tables.archive_lines(spark, small)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
 def test_status_pairs_is_an_equi_join_on_the_name(spark, small):
     text = plan(hi.status_change_pairs(tables.history(spark, small)))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
