@@ -3,6 +3,8 @@ between feeds, and how the archive compares with the stored history."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,9 +53,11 @@ def lines_of_latest_deliveries(archive: DataFrame) -> DataFrame:
                    .select(*archive.columns, "feed_id", "file_date"))
 
 
-def latest_delivery_lines(archive: DataFrame) -> DataFrame:
-    """As :func:`lines_of_latest_deliveries`, exact repeats once."""
-    return distinct_lines(lines_of_latest_deliveries(archive))
+def latest_delivery_lines(archive: DataFrame,
+                          chosen: Callable[[DataFrame], DataFrame] = lambda lines: lines) -> DataFrame:
+    """As :func:`lines_of_latest_deliveries`, exact repeats once. Finding repeats shuffles the lines, so
+    a caller that needs only some of them passes a function that chooses them first."""
+    return distinct_lines(chosen(lines_of_latest_deliveries(archive)))
 
 
 def snapshot_rows_from_lines(lines: DataFrame) -> DataFrame:
@@ -142,14 +146,17 @@ def approx_distinct_products_per_date(archive: DataFrame, rsd: float = 0.01) ->
 
 def archive_vs_history_diff(archive: DataFrame, history: DataFrame) -> DataFrame:
     """Products added, removed or with a different status set, for dates held by both the
-    archive's snapshot rows and the history. Only lines of stored dates are cleaned; a valid line always
-    gives its date a snapshot row, so the common dates are known before that."""
+    archive's snapshot rows and the history. Only valid lines of stored dates are shuffled and cleaned. Such
+    a line always gives its date a snapshot row, so the common dates are known before that."""
     stored = F.broadcast(stored_dates(history).select(F.col(DATE).alias("stored_on")))
-    lines = latest_delivery_lines(archive)
-    lines = (lines.where(quarantine_reason(lines).isNull())
-                  .join(stored, parse_iso_date("date_scraped") == F.col("stored_on"), "left_semi"))
+
+    def comparable(lines: DataFrame) -> DataFrame:
+        return (lines.where(quarantine_reason(lines).isNull())
+                     .join(stored, parse_iso_date("date_scraped") == F.col("stored_on"), "left_semi"))
+
+    lines = latest_delivery_lines(archive, comparable)
     a = snapshot_rows_from_lines(lines).select(*KEY, F.col("status").alias("archive_status"))
-    common = F.broadcast(typed_archive_lines(lines).select(DATE).distinct())
+    common = F.broadcast(typed_archive_lines(comparable(lines_of_latest_deliveries(archive))).select(DATE).distinct())
     h = (history.join(common, DATE, "left_semi")
                 .groupBy(*KEY)
                 .agg(F.min("status").alias("history_status"),

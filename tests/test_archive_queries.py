@@ -30,6 +30,23 @@ def test_feed_disagreement(spark):
     assert out == [("Alpha", dt.date(2025, 5, 6), 2, 2, 1, 1), ("Gamma", dt.date(2025, 5, 6), 2, 2, 1, 0)]
 
 
+def test_comparison_with_history_on_odd_rows(spark):
+    t, day = dt.datetime(2025, 5, 6, 9), dt.date(2025, 5, 6)
+    twice = feed_file(2, "2025-05-06", t, [("beta", A), ("gamma", None), (None, A), (" BETA", R)], source=None)
+    rows = (feed_file(1, "2025-05-06", t, [("alpha", A)])
+            # The file's later copy counts, although none of its lines is valid.
+            + feed_file(1, "2025-05-06", t + dt.timedelta(hours=3), [(" ", A)], suffix=" (1)")
+            + twice + twice + feed_file(1, "2025-05-07", t, [("not stored", A)])
+            + [("undated.csv", 2, "delta", A, "2025-05-06", None, t), ("undated.csv", 3, "echo", A, "06.05.2025", None, t)])
+    history = spark.createDataFrame([
+        (i, n, s, d, None, t) for i, (n, s, d) in enumerate([
+            ("Alpha", A, day), ("Beta", R, day), ("Beta", A, day), ("Gamma", None, day), (None, R, day),
+            ("Not Listed", A, dt.date(2025, 5, 8)), ("Undated", A, None)])], schemas.HISTORY)
+    found = {tuple(r) for r in ar.archive_vs_history_diff(lines(spark, rows), history).collect()}
+    assert found == {("Alpha", day, "only_history", None, A), ("Beta", day, "status", A, A),
+                     ("Delta", day, "only_archive", A, None), (None, day, "only_history", None, R)}
+
+
 def test_latest_delivery_wins_ties_to_smaller_name(spark):
     t = dt.datetime(2025, 5, 6, 9)
     rows = (feed_file(3, "2025-05-06", t, [("one", A)], suffix=" (1)")

@@ -37,6 +37,14 @@ def test_archive_lines_find_their_delivery_without_a_shuffle(spark, small):
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
+def test_comparison_shuffles_only_lines_it_compares(spark, small):
+    text = plan(ar.archive_vs_history_diff(tables.archive_lines(spark, small), tables.history(spark, small)))
+    by_line = [m.start() for m in re.finditer(r"Exchange hashpartitioning\(file_name#\d+, line_no#", text)]
+    assert len(by_line) == 1
+    # Lines are checked, and those of dates that are not stored dropped, below the shuffle that finds repeats.
+    assert "bad_date" in text[by_line[0]:] and "bad_date" not in text[:by_line[0]]
+
+
 def test_status_pairs_is_an_equi_join_on_the_name(spark, small):
     text = plan(hi.status_change_pairs(tables.history(spark, small)))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
