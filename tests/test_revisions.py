@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from scarcity import schemas
 from scarcity.operators.misspellings import misspelled_products
 from scarcity.operators.revisions import alert_revisions, history_as_known
+from scarcity.plans import repair
 from scarcity.plans.repair import repair_history_on
 from scarcity.plans.store import ShortageStore
-from scarcity.session import run_dir
+from scarcity.session import cut_lineage, run_dir
 
 A, R, X = "Currently in Shortage", "Resolved Shortage", "Discontinued"
 T0, D = dt.datetime(2025, 7, 1, 9), dt.date
@@ -87,6 +88,24 @@ def test_repair_is_one_change_and_happens_once(spark):
     assert all(sum(r[1:]) == 0 for r in repair_history_on(store).collect()) and len(store._commits("medical_products")) == before
 
 
+def test_repair_of_odd_rows_takes_whole_rows_of_faulty_days_only(spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr(repair, "cut_lineage", lambda df: taken.append(cut_lineage(df)) or taken[-1])
+    d1, d2, d3, at = D(2025, 1, 1), D(2025, 1, 2), D(2025, 1, 3), dt.datetime(2025, 1, 9)
+    # Without a name, without a date, with a repeated id, and without a load time.
+    rows = [(1, "Alpha", A, d1, "u", at), (2, None, A, d2, "u", at), (2, None, A, d2, "u", at), (3, "Beta", None, d2, "u", at),
+            (4, "Beta", A, d2, "u", None), (5, "Gamma", "Resolved", None, "u", at), (6, "Gamma", A, None, "u", at), (7, "Alpha", " ", d3, None, at),
+            (8, "Delta", R, d1, "u", at), (9, "Beta", R, D(2025, 1, 4), "u", at)]
+    root = run_dir(spark, "test-repair-odd")
+    spark.createDataFrame(rows, schemas.HISTORY).write.parquet(f"{root}/h")
+    store = ShortageStore(spark, f"{root}/store", f"{root}/h")
+    found = {r[0]: tuple(r[1:]) for r in repair_history_on(store).collect()}
+    assert found == {None: (1, 1, 0, 0, 0), d1: (0, 0, 0, 0, 0), d2: (2, 0, 0, 0, 2), d3: (0, 1, 0, 0, 0), D(2025, 1, 4): (0, 0, 0, 0, 0)}
+    assert sorted((r.id, r.status) for r in store.history().where("date_scraped IS NOT NULL").collect()) == [
+        (1, A), (2, A), (4, A), (7, ""), (8, R), (9, R)]
+    assert {r.date_scraped for df in taken if "source" in df.columns for r in df.collect()} == {None, d2, d3}
+
+
 def plain_edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
